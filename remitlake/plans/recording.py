@@ -67,3 +67,16 @@ def tran_type_name_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_length_violations(spark: SparkSession, folder: str) -> DataFrame:
     return validation.length_violations(read_table(spark, folder, "payments"))
+
+
+GENERATED_ROWS = 1_000_000
+GENERATED_AS_OF = "2025-08-01 06:00:00"
+
+
+def generate_requests(spark: SparkSession, folder: str, n: int = GENERATED_ROWS, seed: int = 42,
+                      as_of: str = GENERATED_AS_OF) -> DataFrame:
+    """``n`` repeatable random payment requests drawn from the bank and type masters."""
+    import datetime as dt
+    from remitlake.operators.synthetic import generate_requests as draw
+    return draw(spark, read_table(spark, folder, "banks"), read_table(spark, folder, "tran_types"),
+                n=n, seed=seed, as_of=dt.datetime.fromisoformat(as_of))

@@ -50,10 +50,16 @@ class Store:
 
     def commit(self, table: str, unit: str, path: str) -> None:
         """Publish ``path`` as the current output of ``unit``."""
+        self.commit_many(table, [(unit, path)])
+
+    def commit_many(self, table: str, units: list[tuple[str, str]]) -> None:
+        """Publish several units at once (one small append to the commit log)."""
+        if not units:
+            return
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         sequence = int(now.timestamp() * 1_000_000)
-        row = [(table, unit, path, now, sequence)]
-        self.spark.createDataFrame(row, COMMITS).coalesce(1).write.mode("append") \
+        rows = [(table, unit, path, now, sequence) for unit, path in units]
+        self.spark.createDataFrame(rows, COMMITS).coalesce(1).write.mode("append") \
             .parquet(self.commits_path)
 
     def _commit_log(self) -> DataFrame | None:
