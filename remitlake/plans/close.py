@@ -313,3 +313,59 @@ def backfill_daily_close(spark: SparkSession, folder: str,
 
 def stamp(run_date: DateLike) -> str:
     return file_stamp(run_date)
+
+
+def _figures(df: DataFrame, names: list[str]) -> DataFrame:
+    """A one-row aggregate with columns ``names`` as (figure, value) rows."""
+    return df.select(*[F.col(n).cast("decimal(38,2)").alias(n) for n in names]) \
+        .unpivot([], names, "figure", "value")
+
+
+def daily_close_figures(spark: SparkSession, folder: str,
+                        run_date: DateLike = DEFAULT_RUN_DATE) -> DataFrame:
+    """Audit figures of one day's close, computed from the tables: routed rows per
+    status, unrouted rows, totals rows and sum, detail files and rows, bank master
+    changes, and the run date's feed lines accepted and rejected."""
+    from remitlake.plans import feeds as feed_jobs
+    from remitlake.plans import payments as payment_jobs
+
+    routed = payment_jobs.split_by_status(spark, folder, run_date)
+
+    def count_if(cond):
+        return F.count(F.when(cond, F.lit(1)))
+
+    status = F.col("tran_status")
+    routed_counts = routed.agg(count_if(status == "S").alias("routed_success"),
+                               count_if(status == "F").alias("routed_failure"),
+                               count_if(status == "P").alias("routed_pending"))
+    unrouted = payment_jobs.unrouted_payments(spark, folder, run_date).agg(
+        F.count(F.lit(1)).alias("unrouted"))
+    sums = totals.daily_bank_totals(routed).agg(
+        F.count(F.lit(1)).alias("totals_rows"),
+        F.coalesce(F.sum("total_tran_amount"), F.lit(0)).alias("totals_sum"))
+    manifest = reports.report_manifest(routed, run_date).agg(
+        F.count(F.lit(1)).alias("detail_files"),
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("detail_rows"))
+    change = F.col("change")
+    changes = feed_jobs.bank_upsert_changes(spark, folder, run_date).agg(
+        count_if(change == "updated").alias("banks_updated"),
+        count_if(change == "inserted").alias("banks_inserted"),
+        count_if(change == "untouched").alias("banks_untouched"))
+    name = feed.feed_file_name(run_date)
+    lines = read_table(spark, folder, "bank_feed_lines").where(F.col("file_name") == name)
+    reason = F.col("reject_reason")
+    feed_counts = feed.checked_records(lines).agg(
+        count_if(reason.isNull()).alias("feed_accepted"),
+        count_if(reason.isNotNull()).alias("feed_rejected"))
+    parts = [
+        _figures(routed_counts, ["routed_success", "routed_failure", "routed_pending"]),
+        _figures(unrouted, ["unrouted"]),
+        _figures(sums, ["totals_rows", "totals_sum"]),
+        _figures(manifest, ["detail_files", "detail_rows"]),
+        _figures(changes, ["banks_updated", "banks_inserted", "banks_untouched"]),
+        _figures(feed_counts, ["feed_accepted", "feed_rejected"]),
+    ]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
