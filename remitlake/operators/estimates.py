@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from remitlake.operators.dedup import distinct_copies
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps 95% of groups
-# within 2% and all within well under 15%.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch: 2% keeps about 99% of
+# groups within 5% (2.5 sigma) and all within 15% (7.5 sigma), with 4096 registers
+# per group instead of the 16384 that 1% would need.
+DISTINCT_RSD = 0.02
 # percentile_approx accuracy: rank error at most n / accuracy, far inside 0.01 n.
 QUANTILE_ACCURACY = 10_000
 

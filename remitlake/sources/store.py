@@ -10,14 +10,16 @@ finished.  Readers take the newest committed attempt per unit, so:
 * a run stopped part-way leaves only uncommitted attempts, which readers never see;
 * nothing is ever overwritten or deleted, so a reader is never disturbed.
 
-One writer per unit is assumed, as for any scheduled batch job.
+One writer per store is assumed, as for any scheduled batch job; the writer keeps
+the commit log it has read in memory and adds its own commits to it, so a close
+reads the log once instead of once per step.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +36,11 @@ COMMITS = T.StructType([
 ])
 
 
-@dataclass(frozen=True)
+@dataclass
 class Store:
     spark: SparkSession
     root: str
+    _log: dict[str, dict[str, tuple[int, str]]] | None = field(default=None, repr=False)
 
     @property
     def commits_path(self) -> str:
@@ -61,24 +64,27 @@ class Store:
         rows = [(table, unit, path, now, sequence) for unit, path in units]
         self.spark.createDataFrame(rows, COMMITS).coalesce(1).write.mode("append") \
             .parquet(self.commits_path)
-
-    def _commit_log(self) -> DataFrame | None:
-        if not files.exists(self.spark, self.commits_path):
-            return None
-        return self.spark.read.schema(COMMITS).parquet(self.commits_path)
+        log = self._load()
+        for unit, path in units:
+            log.setdefault(table, {})[unit] = (sequence, path)
+
+    def _load(self) -> dict[str, dict[str, tuple[int, str]]]:
+        """The newest commit per table and unit, read once from the commit log (one
+        small row per published unit)."""
+        if self._log is None:
+            self._log = {}
+            if files.exists(self.spark, self.commits_path):
+                latest = (self.spark.read.schema(COMMITS).parquet(self.commits_path)
+                          .groupBy("table_name", "unit")
+                          .agg(F.max_by(F.struct("sequence", "path"), "sequence").alias("c")))
+                for r in latest.collect():
+                    self._log.setdefault(r["table_name"], {})[r["unit"]] = \
+                        (r["c"]["sequence"], r["c"]["path"])
+        return self._log
 
     def committed(self, table: str) -> dict[str, str]:
-        """Newest committed attempt folder per unit of ``table``.
-
-        The commit log has one small row per published unit, so it is read whole.
-        """
-        log = self._commit_log()
-        if log is None:
-            return {}
-        latest = (log.where(F.col("table_name") == table)
-                  .groupBy("unit")
-                  .agg(F.max_by("path", "sequence").alias("path")))
-        return {r["unit"]: r["path"] for r in latest.collect()}
+        """Newest committed attempt folder per unit of ``table``."""
+        return {unit: path for unit, (_, path) in self._load().get(table, {}).items()}
 
     def committed_path(self, table: str, unit: str) -> str | None:
         return self.committed(table).get(unit)
