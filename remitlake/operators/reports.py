@@ -191,3 +191,30 @@ FROM {_ROUTED} GROUP BY tran_status, tran_to_bank
 BANK_DETAIL_REPORTS_SQL = f"""
 SELECT {_FILE_NAME} AS file_name, * FROM {_ROUTED} WHERE tran_to_bank IS NOT NULL
 """
+
+BANK_DETAIL_LINES_SQL = f"""
+WITH r AS {_ROUTED},
+files AS (SELECT DISTINCT {_FILE_NAME} AS file_name FROM r),
+body AS (
+  SELECT {_FILE_NAME} AS file_name, tran_id,
+    concat_ws(',',
+      CAST(tran_id AS VARCHAR),
+      coalesce(regexp_replace(regexp_replace(CAST(tran_amount AS VARCHAR),
+        '(\\.\\d*[1-9])0+$|\\.0+$', '\\1'), '^(-?)0\\.', '\\1.'), ''),
+      coalesce(upper(strftime(tran_date, '%d-%b-%y')), ''),
+      coalesce(CAST(tran_from_account AS VARCHAR), ''),
+      coalesce(CAST(tran_to_account AS VARCHAR), ''),
+      CASE WHEN regexp_matches(tran_to_bank, '[,"\\r\\n]') THEN '"' || replace(tran_to_bank, '"', '""') || '"' ELSE tran_to_bank END,
+      coalesce(CASE WHEN regexp_matches(ifsc_code, '[,"\\r\\n]') THEN '"' || replace(ifsc_code, '"', '""') || '"' ELSE ifsc_code END, ''),
+      coalesce(CASE WHEN regexp_matches(tran_status, '[,"\\r\\n]') THEN '"' || replace(tran_status, '"', '""') || '"' ELSE tran_status END, ''),
+      coalesce(CAST(tran_type_id AS VARCHAR), ''),
+      coalesce(regexp_replace(regexp_replace(CAST(tran_charges AS VARCHAR),
+        '(\\.\\d*[1-9])0+$|\\.0+$', '\\1'), '^(-?)0\\.', '\\1.'), ''),
+      coalesce(CASE WHEN regexp_matches(status, '[,"\\r\\n]') THEN '"' || replace(status, '"', '""') || '"' ELSE status END, '')
+    ) AS line
+  FROM r WHERE tran_to_bank IS NOT NULL)
+SELECT file_name, 1::BIGINT AS line_no, '{DETAIL_HEADER}' AS line FROM files
+UNION ALL
+SELECT file_name, (1 + row_number() OVER (PARTITION BY file_name ORDER BY tran_id))::BIGINT, line
+FROM body
+"""

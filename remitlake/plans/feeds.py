@@ -79,3 +79,19 @@ def feed_availability(spark: SparkSession, folder: str,
 
 def stamp_of(run_date: DateLike) -> str:
     return file_stamp(run_date)
+
+
+FEED_AVAILABILITY_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS run_date
+              FROM generate_series(DATE '2025-06-01', DATE '2025-08-01', INTERVAL 1 DAY) t(d)),
+named AS (SELECT run_date, 'NEW_BANK_DTLS_' || strftime(run_date, '%d_%m_%Y') || '.CSV' AS file_name
+          FROM days),
+present AS (SELECT DISTINCT file_name FROM bank_feed_lines),
+acc AS (SELECT file_name, count(*) AS n FROM (""" + feed.BANK_FEED_ACCEPTED_SQL + """) GROUP BY 1),
+rej AS (SELECT file_name, count(*) AS n FROM (""" + feed.BANK_FEED_REJECTS_SQL + """) GROUP BY 1)
+SELECT n.run_date, n.file_name, p.file_name IS NOT NULL AS has_file,
+  (coalesce(a.n, 0) + coalesce(r.n, 0))::BIGINT AS data_lines,
+  coalesce(a.n, 0)::BIGINT AS accepted_lines, coalesce(r.n, 0)::BIGINT AS rejected_lines
+FROM named n LEFT JOIN present p USING (file_name) LEFT JOIN acc a USING (file_name)
+LEFT JOIN rej r USING (file_name)
+"""

@@ -99,3 +99,29 @@ def test_backfill_equals_daily_closes(spark, scratch, sf01):
         singles += [(run_date, r["file_name"], r["row_count"]) for r in one.collect()]
     assert rows == sorted(singles)
     assert back.where(F.col("kind") == "totals").count() == 4
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_figures_agree_with_the_queries(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = {r["figure"]: r["value"] for r in
+           close_jobs.daily_close_figures(spark, folder, RUN_DATE).collect()}
+    assert len(got) == 13
+    split = payments.split_by_status(spark, folder, RUN_DATE)
+    for status, figure in [("S", "routed_success"), ("F", "routed_failure"), ("P", "routed_pending")]:
+        assert got[figure] == split.where(F.col("tran_status") == status).count()
+    assert got["unrouted"] == payments.unrouted_payments(spark, folder, RUN_DATE).count()
+    sums = payments.daily_bank_totals(spark, folder, RUN_DATE).collect()
+    assert got["totals_rows"] == len(sums)
+    assert got["totals_sum"] == sum(r[1] for r in sums if r[1] is not None)
+    manifest = payments.report_manifest(spark, folder, RUN_DATE).collect()
+    assert got["detail_files"] == len(manifest)
+    assert got["detail_rows"] == sum(r["row_count"] for r in manifest)
+    changes = [r["change"] for r in feeds.bank_upsert_changes(spark, folder, RUN_DATE).collect()]
+    for change in ("updated", "inserted", "untouched"):
+        assert got[f"banks_{change}"] == changes.count(change)
+    name = "NEW_BANK_DTLS_16_07_2025.CSV"
+    assert got["feed_accepted"] == feeds.bank_feed_accepted(spark, folder).where(
+        F.col("file_name") == name).count()
+    assert got["feed_rejected"] == feeds.bank_feed_rejects(spark, folder).where(
+        F.col("file_name") == name).count()

@@ -55,3 +55,9 @@ def test_reload_changes_nothing(spark, sf01):
 def test_no_file_leaves_master_unchanged(spark, sf01):
     banks = read_table(spark, sf01, "banks")
     assert sorted(jobs.load_banks(spark, sf01, "2025-07-15").collect()) == sorted(banks.collect())
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_feed_availability_matches_reference_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(jobs.feed_availability(spark, folder), folder, jobs.FEED_AVAILABILITY_SQL)

@@ -26,6 +26,7 @@ CASES = [
     (jobs.daily_totals_report_lines, reports.DAILY_TOTALS_REPORT_LINES_SQL),
     (jobs.report_manifest, reports.REPORT_MANIFEST_SQL),
     (jobs.bank_detail_reports, reports.BANK_DETAIL_REPORTS_SQL),
+    (jobs.bank_detail_lines, reports.BANK_DETAIL_LINES_SQL),
 ]
 
 
