@@ -35,9 +35,10 @@ def _line_order(feed: DataFrame) -> Column:
             + F.col("line_no"))
 
 
-def _max_bank_id(banks: DataFrame) -> int:
-    top = banks.agg(F.max("bank_id")).first()[0]
-    return int(top) if top is not None else 300
+def _first_new_id(banks: DataFrame) -> Column:
+    """One past the master's largest bank id (301 for an empty master), as a scalar
+    subquery evaluated inside the same job rather than a round trip to the driver."""
+    return F.coalesce(banks.select(F.max("bank_id")).scalar(), F.lit(300)) + F.lit(1)
 
 
 def upsert_banks(banks: DataFrame, feed: DataFrame, with_change: bool = False) -> DataFrame:
@@ -61,8 +62,7 @@ def upsert_banks(banks: DataFrame, feed: DataFrame, with_change: bool = False) -
           for dst, src in _VALUES.items()],
         F.when(matched, F.lit("updated")).otherwise(F.lit("untouched")).alias("change"))
     new_names = latest.join(master.select("bank_name"), "bank_name", "left_anti")
-    start = _max_bank_id(banks) + 1
-    inserted = dense_number(new_names, "_first", "bank_id", start=start).select(
+    inserted = dense_number(new_names, "_first", "bank_id", start=_first_new_id(banks)).select(
         "bank_id", "bank_name",
         *[F.col(f"_feed.{src}").alias(dst) for dst, src in _VALUES.items()],
         F.lit("inserted").alias("change"))

@@ -111,11 +111,12 @@ class DailyClose:
         lines = self.feed_lines().where(F.col("file_name") == name)
         if not lines.limit(1).collect():
             return False
-        checked = feed.checked_records(lines)
+        checked = feed.checked_records(lines).persist()
         master = upsert_banks(self.master(run_date, before=True), feed.accepted_lines(checked))
         attempt = self.store.new_attempt("banks", _unit(run_date))
         master.write.mode("errorifexists").parquet(f"{attempt}/master")
         feed.rejected_lines(checked).write.mode("errorifexists").parquet(f"{attempt}/rejects")
+        checked.unpersist()
         self.store.commit("banks", _unit(run_date), f"{attempt}/master")
         return True
 

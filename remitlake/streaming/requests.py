@@ -16,7 +16,7 @@ equals one batch run over all requests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -78,7 +78,7 @@ def _read(spark: SparkSession, store: Store, table: str, part: str) -> DataFrame
     return spark.read.parquet(*[f"{p}/{part}" for p in paths])
 
 
-def recorded_payments(spark: SparkSession, store: Store, first_id: int) -> DataFrame:
+def recorded_payments(spark: SparkSession, store: Store, first_id: int | Column) -> DataFrame:
     """Everything recorded so far as payments, ids from ``first_id`` (one past the
     largest stored payment id) in request order."""
     df = _read(spark, store, PAYMENTS_TABLE, "accepted")
