@@ -12,7 +12,6 @@ part files, in name order, concatenate to the file.
 
 from __future__ import annotations
 
-import hashlib
 import math
 import re
 
@@ -122,24 +121,33 @@ def write_lines(spark: SparkSession, lines: DataFrame, manifest: list[tuple[str,
     """Write ``lines`` (file_name, line_no, line) as named text files into ``folder``.
 
     ``manifest`` lists (file_name, line count) for every file to write.  Returns the
-    published paths.  Spark writes into ``folder/_staging`` first; each file's parts
-    are then renamed into place.
+    published paths, in sorted file-name order.  Spark writes into
+    ``folder/_staging`` first, one directory per file keyed by a 64-bit hash of its
+    name; each file's parts are then renamed into place.
+
+    The key is numeric on purpose: for a string partition column the writer sorts
+    on a null-normalised copy of the key, which drops the line order; with a number
+    the writer's required ordering is a prefix of (key, line_no) and no sort is added.
     """
     if not manifest:
         return []
     staging = f"{folder}/_staging"
+    names = sorted(name for name, _ in manifest)
+    keys = {r[0]: r[1] for r in spark.createDataFrame([(n,) for n in names], "file_name string")
+            .select("file_name", F.xxhash64("file_name").alias("k")).collect()}
+    if len(set(keys.values())) != len(keys):
+        raise ValueError("two report file names share a 64-bit key; rename one")
     total = sum(n for _, n in manifest)
     parts = max(1, math.ceil(total / lines_per_part))
     (lines.repartitionByRange(parts, "file_name", "line_no")
-     .withColumn("file_key", F.md5(F.col("file_name")))
+     .withColumn("file_key", F.xxhash64("file_name"))
      .sortWithinPartitions("file_key", "line_no")
      .select("file_key", "line")
      .write.mode("errorifexists").option("lineSep", "\n")
      .partitionBy("file_key").text(staging))
     published = []
-    for name, _ in sorted(manifest):
-        key = hashlib.md5(name.encode("utf-8")).hexdigest()
-        source_dir = f"{staging}/file_key={key}"
+    for name in names:
+        source_dir = f"{staging}/file_key={keys[name]}"
         pieces = files.list_files(spark, source_dir, suffix=".txt")
         target = f"{folder}/{safe_file_name(name)}"
         if len(pieces) == 1:

@@ -18,6 +18,15 @@ def orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> D
         .select(*child.columns)
 
 
+def null_violations(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows where any of ``columns`` (declared NOT NULL) is null, with the first such
+    column named in ``null_column``."""
+    first = F.lit(None).cast("string")
+    for c in reversed(columns):
+        first = F.when(F.col(c).isNull(), F.lit(c)).otherwise(first)
+    return df.withColumn("null_column", first).where(F.col("null_column").isNotNull())
+
+
 def payment_type_orphans(payments: DataFrame, tran_types: DataFrame) -> DataFrame:
     rows = distinct_copies(payments.where(F.col("tran_type_id").isNotNull()),
                            ["tran_id", "tran_type_id", "tran_date"])

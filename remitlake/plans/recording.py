@@ -80,3 +80,56 @@ def generate_requests(spark: SparkSession, folder: str, n: int = GENERATED_ROWS,
     from remitlake.operators.synthetic import generate_requests as draw
     return draw(spark, read_table(spark, folder, "banks"), read_table(spark, folder, "tran_types"),
                 n=n, seed=seed, as_of=dt.datetime.fromisoformat(as_of))
+
+
+def record_payments_into(spark: SparkSession, folder: str, payments_path: str,
+                         quarantine_path: str, error_log_path: str,
+                         strict: bool = False) -> DataFrame:
+    """Record the request table into the stored payment table.
+
+    Accepted requests are appended at ``payments_path`` (by day and bank group) with
+    ids continuing from the largest id in the source payments and in what has been
+    appended there before, never reusing one; rejects go to ``quarantine_path`` with
+    their reason.  A failure is logged as SP_CUST_PAYMENT_DTLS and raised.  Returns
+    the rows appended.
+    """
+    from remitlake.operators.errors import logged
+    from remitlake.schemas import ERROR_CODE_LOAD, MODULE_PAYMENTS
+    from remitlake.sources import files
+    from remitlake.sources.payments_table import append_payments, read_payments
+
+    with logged(spark, error_log_path, MODULE_PAYMENTS, ERROR_CODE_LOAD):
+        stored = read_table(spark, folder, "payments").select("tran_id")
+        if files.exists(spark, payments_path):
+            stored = stored.unionByName(read_payments(spark, payments_path).select("tran_id"))
+        checked = _checked_payments(spark, folder, strict).persist()
+        accepted = recording.recorded_payments(checked, recording.next_tran_id(stored)).persist()
+        append_payments(accepted, payments_path)
+        recording.payment_rejects(checked).write.mode("append").parquet(quarantine_path)
+        checked.unpersist()
+        return accepted
+
+
+def record_notifications_into(spark: SparkSession, folder: str, notifications_path: str,
+                              quarantine_path: str, error_log_path: str) -> DataFrame:
+    """Record the notification requests into the stored notification table (by day),
+    ids continuing from the largest stored ``not_id``; rejects are quarantined with
+    their reason; a failure is logged as SP_NOTIFICATIONS and raised."""
+    from pyspark.sql import functions as F
+
+    from remitlake.operators.errors import logged
+    from remitlake.schemas import ERROR_CODE_PROCESS, MODULE_NOTIFICATIONS
+    from remitlake.sources import files
+
+    with logged(spark, error_log_path, MODULE_NOTIFICATIONS, ERROR_CODE_PROCESS):
+        first = F.lit(1)
+        if files.exists(spark, notifications_path):
+            stored = spark.read.parquet(notifications_path)
+            first = F.coalesce(stored.select(F.max("not_id")).scalar(), F.lit(0)) + F.lit(1)
+        checked = _checked_notifications(spark, folder).persist()
+        accepted = recording.recorded_notifications(checked, first).persist()
+        (accepted.withColumn("not_day", F.to_date("not_date"))
+         .write.mode("append").partitionBy("not_day").parquet(notifications_path))
+        recording.notification_rejects(checked).write.mode("append").parquet(quarantine_path)
+        checked.unpersist()
+        return accepted

@@ -31,7 +31,7 @@ def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     Each file is read whole (feeds are bank masters, a few KB), split at ``\\n`` and
     numbered from 1, so line numbers are exact; a ``\\r`` before the ``\\n`` stays on
     the line and is removed by :func:`feed_records` like any other."""
-    raw = (spark.read.option("wholetext", True).text(f"{folder.rstrip('/')}/{FEED_FILE_PREFIX}*.CSV")
+    raw = (spark.read.text(f"{folder.rstrip('/')}/{FEED_FILE_PREFIX}*.CSV", wholetext=True)
            .select(F.col("_metadata.file_name").alias("file_name"), "value"))
     return file_lines(raw)
 

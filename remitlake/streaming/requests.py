@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from remitlake.operators import recording
-from remitlake.operators.routing import bank_group
 from remitlake.schemas import PAYMENTS
 from remitlake.sources.store import Store
 
@@ -104,10 +103,3 @@ def recorded_notifications(spark: SparkSession, store: Store, first_id: int = 1)
 def notification_rejects(spark: SparkSession, store: Store) -> DataFrame:
     return _read(spark, store, NOTIFICATIONS_TABLE, "rejects")
 
-
-def append_to_payments(payments: DataFrame, path: str) -> None:
-    """Append recorded payments to a payment table stored by day and bank group, so a
-    day or group filter reads only its part."""
-    (payments.withColumn("tran_day", F.to_date("tran_date"))
-     .withColumn("bank_group", bank_group("tran_to_bank"))
-     .write.mode("append").partitionBy("tran_day", "bank_group").parquet(path))
