@@ -35,15 +35,18 @@ def is_routed_status(status: str = "tran_status") -> Column:
     return F.col(status).isin(ROUTED_STATUSES)
 
 
-def split_by_status(payments: DataFrame, run_date: DateLike) -> DataFrame:
+def split_by_status(payments: DataFrame, run_date: DateLike,
+                    columns: list[str] | None = None) -> DataFrame:
     """The payments of the day before ``run_date`` with status exactly S, F or P, each
     once, all eleven columns unchanged; ``tran_status`` names the target table.
 
     The day filter is a range on ``tran_date`` and reaches the Parquet scan before
-    the dedup shuffle, so only one day's rows move."""
+    the dedup shuffle, so only one day's rows move.  A consumer needing only some
+    columns names them (with ``tran_id`` and ``tran_status``): copies are equal in
+    every column, so the dedup stays exact and the shuffle narrower."""
     day = previous_day(run_date)
     return distinct_copies(
-        payments.where(on_day("tran_date", day) & is_routed_status()), PAYMENT_COLUMNS)
+        payments.where(on_day("tran_date", day) & is_routed_status()), columns or PAYMENT_COLUMNS)
 
 
 def unrouted_payments(payments: DataFrame, run_date: DateLike) -> DataFrame:

@@ -43,10 +43,15 @@ def unrouted_payments(spark: SparkSession, folder: str,
     return routing.unrouted_payments(_payments(spark, folder), run_date)
 
 
+_TOTALS_COLUMNS = ["tran_id", "tran_status", "tran_to_bank", "tran_amount", "tran_charges"]
+_MANIFEST_COLUMNS = ["tran_id", "tran_status", "tran_to_bank"]
+
+
 def daily_bank_totals(spark: SparkSession, folder: str,
                       run_date: DateLike = DEFAULT_RUN_DATE) -> DataFrame:
     """Per-bank totals of the previous day's successful payments."""
-    return totals.daily_bank_totals(split_by_status(spark, folder, run_date))
+    routed = routing.split_by_status(_payments(spark, folder), run_date, _TOTALS_COLUMNS)
+    return totals.daily_bank_totals(routed)
 
 
 def excluded_from_totals(spark: SparkSession, folder: str,
@@ -65,7 +70,8 @@ def daily_totals_report_lines(spark: SparkSession, folder: str,
 def report_manifest(spark: SparkSession, folder: str,
                     run_date: DateLike = DEFAULT_RUN_DATE) -> DataFrame:
     """Every detail file the run date's bank reports produce."""
-    return reports.report_manifest(split_by_status(spark, folder, run_date), run_date)
+    routed = routing.split_by_status(_payments(spark, folder), run_date, _MANIFEST_COLUMNS)
+    return reports.report_manifest(routed, run_date)
 
 
 def bank_detail_reports(spark: SparkSession, folder: str,
@@ -115,3 +121,15 @@ def approx_distinct_senders(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.approx_amount_quantiles(_payments(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments recorded after a payment of a later day, and how late they are."""
+    from remitlake.operators import arrivals
+    return arrivals.late_arrivals(_payments(spark, folder))
+
+
+def daily_split_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: payments, routed S/F/P rows and unrouted rows."""
+    from remitlake.operators import arrivals
+    return arrivals.daily_split_reconciliation(_payments(spark, folder))

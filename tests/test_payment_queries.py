@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from remitlake.operators import dedup, reports, routing, totals
+from remitlake.operators import arrivals, dedup, reports, routing, totals
 from remitlake.plans import payments as jobs
 from tests.oracle import assert_matches_sql
 
@@ -27,6 +27,8 @@ CASES = [
     (jobs.report_manifest, reports.REPORT_MANIFEST_SQL),
     (jobs.bank_detail_reports, reports.BANK_DETAIL_REPORTS_SQL),
     (jobs.bank_detail_lines, reports.BANK_DETAIL_LINES_SQL),
+    (jobs.late_arrivals, arrivals.LATE_ARRIVALS_SQL),
+    (jobs.daily_split_reconciliation, arrivals.DAILY_SPLIT_RECONCILIATION_SQL),
 ]
 
 
@@ -35,3 +37,13 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_matches_sql(job(spark, folder), folder, sql)
+
+
+def test_running_max_across_buckets(spark):
+    from remitlake.operators.arrivals import running_max_before
+    # Made-up ids spanning several buckets of width 4.
+    df = spark.createDataFrame([(i, v) for i, v in
+                                [(1, 5), (2, 3), (3, 9), (6, 1), (7, 2), (13, 4), (14, 10), (20, 0)]],
+                               "k long, v long")
+    got = {r["k"]: r["m"] for r in running_max_before(df, "k", "v", "m", bucket_width=4).collect()}
+    assert got == {1: None, 2: 5, 3: 5, 6: 9, 7: 9, 13: 9, 14: 9, 20: 10}
