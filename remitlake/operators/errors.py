@@ -30,14 +30,16 @@ class JobFailed(RuntimeError):
 
 
 def error_log_rows(failures: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Failures (module_name, error_no, error_msg, backtrace) as error-log rows."""
-    return failures.select(
+    """Failures (module_name, error_no, error_msg, backtrace and optionally status)
+    as error-log rows; ``status`` takes its default ``A`` when not supplied."""
+    from remitlake.operators.validation import with_defaults
+    return with_defaults(failures, {"status": "A"}).select(
         F.substring("module_name", 1, 30).alias("module_name"),
         F.col("error_no").cast("long").alias("error_no"),
         ntz_literal(as_of).alias("error_date"),
         F.substring("error_msg", 1, MESSAGE_BYTES).alias("error_msg"),
         digits_of_tail("backtrace").alias("error_line_no"),
-        F.lit("A").alias("status"))
+        F.col("status").cast("string").alias("status"))
 
 
 def backtrace_of(error: BaseException) -> str:

@@ -86,3 +86,10 @@ def generate_requests(spark: SparkSession, banks: DataFrame, tran_types: DataFra
     return (base.join(bank_pick, "_to_bank_index").join(type_pick, "_tran_type_index")
             .select("request_id", "requested_at", "amount", "from_account", "to_account",
                     "to_bank", "ifsc", "tran_status", "tran_type", "tran_charges"))
+
+
+def random_pick(master: DataFrame, key: str, seed: int) -> DataFrame:
+    """One uniformly chosen row of ``master`` (``key`` unique), repeatable from
+    ``seed``.  Ordering by a hash draw and keeping the first row plans as a
+    distributed top-1 (each task keeps its best row), not a sort of the table."""
+    return master.orderBy(F.xxhash64(F.lit(seed).cast("long"), F.col(key))).limit(1)

@@ -80,3 +80,12 @@ l AS (
 SELECT tran_id, column_name, CAST(strlen(value) AS INTEGER) AS byte_length, value
 FROM l WHERE value IS NOT NULL AND strlen(value) > lim
 """
+
+
+def with_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Supply a declared column default for each column the rows do not carry.
+
+    A column that is present keeps its values, nulls included: a default applies
+    only when the column is omitted, never in place of an explicit null."""
+    missing = {c: F.lit(v) for c, v in defaults.items() if c not in df.columns}
+    return df.withColumns(missing) if missing else df

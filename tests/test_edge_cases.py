@@ -191,3 +191,25 @@ def test_backtrace_line_numbers(spark):
                                "b string")
     assert [r[0] for r in df.select(digits_of_tail("b")).collect()] == ["64", None, None]
     assert F is not None
+
+
+def test_random_pick_is_one_row_and_repeatable(spark, sf01):
+    from remitlake.operators.synthetic import random_pick
+    banks = spark.read.parquet(f"{sf01}/banks.parquet")
+    one = random_pick(banks, "bank_id", 5).collect()
+    assert len(one) == 1 and one == random_pick(banks, "bank_id", 5).collect()
+    plan = random_pick(banks, "bank_id", 5)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+    picks = {random_pick(banks, "bank_id", s).first()["bank_id"] for s in range(40)}
+    assert len(picks) > 10
+
+
+def test_defaults_apply_only_to_missing_columns(spark):
+    from remitlake.operators.errors import error_log_rows
+    failures = spark.createDataFrame(
+        [("SP_X", -1, "boom", "at line 7\n")],
+        "module_name string, error_no long, error_msg string, backtrace string")
+    row = error_log_rows(failures, dt.datetime(2025, 7, 16, 6, 0)).first()
+    assert row["status"] == "A" and row["error_line_no"] == "7"
+    explicit = failures.withColumn("status", F.lit(None).cast("string"))
+    assert error_log_rows(explicit, dt.datetime(2025, 7, 16)).first()["status"] is None
