@@ -121,9 +121,14 @@ def write_lines(spark: SparkSession, lines: DataFrame, manifest: list[tuple[str,
     """Write ``lines`` (file_name, line_no, line) as named text files into ``folder``.
 
     ``manifest`` lists (file_name, line count) for every file to write.  Returns the
-    published paths, in sorted file-name order.  Spark writes into
-    ``folder/_staging`` first, one directory per file keyed by a 64-bit hash of its
-    name; each file's parts are then renamed into place.
+    published paths, in sorted file-name order.
+
+    Lines are cut into chunks of ``lines_per_part`` consecutive lines of one file and
+    range-partitioned by (file, chunk): a chunk never splits, so a file below the
+    chunk size is written whole by one task, while a large bank's file is spread
+    over several tasks in order.  Spark writes into ``folder/_staging``, one folder
+    per file keyed by a 64-bit hash of its name; a single-part file is then renamed
+    to its name, a multi-part one becomes a folder of that name with ordered parts.
 
     The key is numeric on purpose: for a string partition column the writer sorts
     on a null-normalised copy of the key, which drops the line order; with a number
@@ -137,25 +142,31 @@ def write_lines(spark: SparkSession, lines: DataFrame, manifest: list[tuple[str,
             .select("file_name", F.xxhash64("file_name").alias("k")).collect()}
     if len(set(keys.values())) != len(keys):
         raise ValueError("two report file names share a 64-bit key; rename one")
-    total = sum(n for _, n in manifest)
-    parts = max(1, math.ceil(total / lines_per_part))
-    (lines.repartitionByRange(parts, "file_name", "line_no")
+    chunks = sum(max(1, math.ceil(n / lines_per_part)) for _, n in manifest)
+    parts = max(1, min(chunks, spark.sparkContext.defaultParallelism))
+    chunk = F.floor((F.col("line_no") - 1) / F.lit(lines_per_part))
+    (lines.withColumn("_chunk", chunk)
+     .repartitionByRange(parts, "file_name", "_chunk")
      .withColumn("file_key", F.xxhash64("file_name"))
      .sortWithinPartitions("file_key", "line_no")
      .select("file_key", "line")
      .write.mode("errorifexists").option("lineSep", "\n")
+     # Tasks move their own files into place (in parallel) instead of the driver
+     # moving every file at job end; safe because the folder is an unpublished
+     # attempt until the caller commits it.
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
      .partitionBy("file_key").text(staging))
-    published = []
+    written = files.list_tree(spark, staging, suffix=".txt")
+    moves, published = [], []
     for name in names:
-        source_dir = f"{staging}/file_key={keys[name]}"
-        pieces = files.list_files(spark, source_dir, suffix=".txt")
+        pieces = written.get(f"file_key={keys[name]}", [])
         target = f"{folder}/{safe_file_name(name)}"
         if len(pieces) == 1:
-            files.rename(spark, f"{source_dir}/{pieces[0]}", target)
+            moves.append((pieces[0], target))
         else:
-            for i, piece in enumerate(pieces):
-                files.rename(spark, f"{source_dir}/{piece}", f"{target}/part-{i:05d}")
+            moves += [(piece, f"{target}/part-{i:05d}") for i, piece in enumerate(pieces)]
         published.append(target)
+    files.rename_into(spark, moves)
     return published
 
 

@@ -13,7 +13,7 @@ values of its last accepted line, and new names are numbered by first appearance
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitlake.operators.numbering import dense_number
@@ -112,3 +112,39 @@ LOAD_BANKS_SQL = _upsert_sql(_DEFAULT_FILE, change=False)
 REPLAY_BANK_FEEDS_SQL = _upsert_sql("true", change=False)
 BANK_UPSERT_CHANGES_SQL = ("SELECT bank_id, bank_name, change FROM ("
                            + _upsert_sql(_DEFAULT_FILE, change=True) + ")")
+
+
+def master_versions(banks: DataFrame, feed: DataFrame, versions: list) -> DataFrame:
+    """The master after each of several feed dates at once, as (version, bank...) rows.
+
+    ``versions`` are the feed dates (a short list, one per file).  A feed line is
+    in effect from its file's date until the next line naming the same bank, so each
+    line is exploded over the versions of that interval only, and every base row
+    over all versions: the rows produced are exactly the versions' masters, with no
+    pairing of lines against dates.  New names get one id each, by first appearance,
+    the same in every version; the result for the last version equals
+    :func:`upsert_banks` over all the lines."""
+    dates = F.array(*[F.lit(str(v)).cast("date") for v in versions])
+    order = _line_order(feed)
+    same_name = Window.partitionBy("bank_name").orderBy("_order")
+    effective = (feed.withColumn("_order", order)
+                 .withColumn("_until", F.lead("feed_date").over(same_name))
+                 .withColumn("version", F.explode(F.filter(
+                     dates, lambda d: (d >= F.col("feed_date"))
+                     & (F.col("_until").isNull() | (d < F.col("_until"))))))
+                 .select("version", "bank_name", *[F.col(f).alias(f"_{f}") for f in _VALUES.values()]))
+    master = banks.select(*BANK_COLUMNS)
+    base = master.withColumn("version", F.explode(dates))
+    matched = F.col("_matched").isNotNull()
+    kept = (base.join(effective.withColumn("_matched", F.lit(True)), ["version", "bank_name"], "left")
+            .select("version", "bank_id", "bank_name",
+                    *[F.when(matched, F.col(f"_{src}")).otherwise(F.col(dst)).alias(dst)
+                      for dst, src in _VALUES.items()]))
+    firsts = (feed.withColumn("_order", order).groupBy("bank_name").agg(F.min("_order").alias("_first"))
+              .join(master.select("bank_name"), "bank_name", "left_anti"))
+    ids = dense_number(firsts, "_first", "bank_id", start=_first_new_id(banks)).select(
+        "bank_name", "bank_id")
+    inserted = effective.join(ids, "bank_name", "inner").select(
+        "version", "bank_id", "bank_name",
+        *[F.col(f"_{src}").alias(dst) for dst, src in _VALUES.items()])
+    return kept.unionByName(inserted)

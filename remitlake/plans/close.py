@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from remitlake.functions.dates import DateLike, as_date, date_range, file_stamp, ntz_literal
 from remitlake.functions.text import csv_field, csv_line, decimal_text
@@ -29,7 +30,7 @@ from remitlake.operators import reports, totals
 from remitlake.operators.errors import logged
 from remitlake.operators.numbering import dense_number
 from remitlake.operators.routing import is_routed_status
-from remitlake.operators.upsert import upsert_banks
+from remitlake.operators.upsert import master_versions
 from remitlake.schemas import (
     DETAIL_HEADER, ERROR_CODE_LOAD, ERROR_CODE_PROCESS, MODULE_BANK_LOAD, MODULE_DETAILS,
     MODULE_SPLIT, MODULE_TOTALS, PAYMENT_COLUMNS, PAYMENTS, ROUTED_STATUSES, TOTALS_HEADER)
@@ -103,29 +104,35 @@ class DailyClose:
             return read_table(self.spark, self.source, "banks")
         return self.spark.read.parquet(versions[max(versions)])
 
-    def load_banks(self, run_date: DateLike) -> bool:
-        """Upsert the feed file dated ``run_date`` into the master; False (and no new
-        version) when there is no such file."""
-        run_date = as_date(run_date)
-        name = feed.feed_file_name(run_date)
-        lines = self.feed_lines().where(F.col("file_name") == name)
-        if not lines.limit(1).collect():
-            return False
+    def load_banks(self, run_dates: list[DateLike]) -> list[dt.date]:
+        """Upsert the feed file of each run date (those that have one) into the
+        master, in date order, writing one master version per such date in one job.
+        Returns the dates that had a file."""
+        dates = sorted({as_date(r) for r in run_dates})
+        names = {feed.feed_file_name(d): d for d in dates}
+        lines = self.feed_lines().where(F.col("file_name").isin(list(names)))
+        present = sorted(names[r[0]] for r in lines.select("file_name").distinct().collect())
+        if not present:
+            return []
         checked = feed.checked_records(lines).persist()
-        master = upsert_banks(self.master(run_date, before=True), feed.accepted_lines(checked))
-        attempt = self.store.new_attempt("banks", _unit(run_date))
-        master.write.mode("errorifexists").parquet(f"{attempt}/master")
-        feed.rejected_lines(checked).write.mode("errorifexists").parquet(f"{attempt}/rejects")
+        base = self.master(present[0], before=True)
+        versions = master_versions(base, feed.accepted_lines(checked), present)
+        attempt = self.store.new_attempt("banks", f"dates={present[0]}_{present[-1]}")
+        versions.write.mode("errorifexists").partitionBy("version").parquet(f"{attempt}/master")
+        (feed.rejected_lines(checked).withColumn("version", feed.file_date(F.col("file_name")))
+         .write.mode("errorifexists").partitionBy("version").parquet(f"{attempt}/rejects"))
         checked.unpersist()
-        self.store.commit("banks", _unit(run_date), f"{attempt}/master")
-        return True
+        self.store.commit_many("banks", [(_unit(d), f"{attempt}/master/version={d}")
+                                         for d in present])
+        return present
 
     def feed_rejects(self, run_date: DateLike) -> DataFrame:
         path = self.store.committed_path("banks", _unit(as_date(run_date)))
         if path is None:
             return self.spark.createDataFrame(
                 [], "file_name string, line_no long, line string, reject_reason string")
-        return self.spark.read.parquet(path.rsplit("/", 1)[0] + "/rejects")
+        attempt, version = path.rsplit("/master/", 1)
+        return self.spark.read.parquet(f"{attempt}/rejects/{version}")
 
     # -- split ------------------------------------------------------------------------
 
@@ -158,15 +165,21 @@ class DailyClose:
                                           for d in days])
 
     def routed(self, days: list[dt.date]) -> DataFrame:
-        """The committed routed rows of ``days`` (eleven columns and ``tran_day``)."""
+        """The committed routed rows of ``days`` (eleven columns and ``tran_day``).
+
+        Days published by the same attempt are read as one dataset (one file index,
+        partition columns from the folders), so a backfill's days cost one listing."""
         committed = self.store.committed("routed")
-        parts = []
+        by_attempt: dict[str, list[str]] = {}
         for day in days:
             path = committed.get(_day_unit(day))
             if path is None:
                 raise RuntimeError(f"the split for {day} has not been committed")
-            parts.append(self.spark.read.schema(PAYMENTS).option("basePath", path).parquet(path)
-                         .select(*PAYMENT_COLUMNS).withColumn("tran_day", F.lit(day)))
+            by_attempt.setdefault(path.rsplit("/tran_day=", 1)[0], []).append(path)
+        schema = T.StructType([*PAYMENTS.fields, T.StructField("tran_day", T.DateType())])
+        parts = [self.spark.read.schema(schema).option("basePath", attempt).parquet(*paths)
+                 .select(*PAYMENT_COLUMNS, "tran_day")
+                 for attempt, paths in sorted(by_attempt.items())]
         result = parts[0]
         for part in parts[1:]:
             result = result.unionByName(part)
@@ -275,8 +288,7 @@ class DailyClose:
                 continue
             with logged(self.spark, self.error_log_path, module, code):
                 if step == STEP_BANKS:
-                    for r in todo:
-                        self.load_banks(r)
+                    self.load_banks(todo)
                 elif step == STEP_SPLIT:
                     self.split(todo)
                 elif step == STEP_TOTALS:

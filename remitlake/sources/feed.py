@@ -43,7 +43,8 @@ def file_lines(raw: DataFrame) -> DataFrame:
             .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
 
 
-def _feed_date(file_name: Column) -> Column:
+def file_date(file_name: Column) -> Column:
+    """The date in a feed file name (DD_MM_YYYY), null for other names."""
     stamp = F.regexp_extract(file_name, FILE_DATE_PATTERN, 1)
     return F.to_date(F.try_to_timestamp(F.nullif(stamp, F.lit("")), F.lit("dd_MM_yyyy")))
 
@@ -63,7 +64,7 @@ def feed_records(lines: DataFrame) -> DataFrame:
     fields = [F.nullif(F.get(parts, i), F.lit("")).alias(name)
               for i, name in enumerate(FEED_FIELDS)]
     return body.select("file_name", "line_no", "line",
-                       _feed_date(F.col("file_name")).alias("feed_date"), *fields)
+                       file_date(F.col("file_name")).alias("feed_date"), *fields)
 
 
 def _bad_phone(field: str) -> Column:

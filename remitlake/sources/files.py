@@ -10,9 +10,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+def _path_class(spark: SparkSession):
+    """Hadoop's Path class, looked up once: each step of a JVM package path is a
+    round trip to the JVM, so classes are held rather than looked up per call."""
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+
+
 def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _path_class(spark)(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs, hadoop_path
 
@@ -45,13 +50,45 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file written by this run its final name."""
-    fs, src = _fs_and_path(spark, source)
-    _, dst = _fs_and_path(spark, target)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        raise OSError(f"could not rename {source} to {target}")
+    rename_into(spark, [(source, target)])
 
 
 def write_empty_file(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     fs.create(p, True).close()
+
+
+def list_tree(spark: SparkSession, folder: str, suffix: str = "") -> dict[str, list[str]]:
+    """Every data file one level of folders below ``folder``, grouped by the name of
+    its folder, each group sorted.  One glob lists them all; reading the result costs
+    a few calls on already-held JVM objects per file."""
+    fs, _ = _fs_and_path(spark, folder)
+    statuses = fs.globStatus(_path_class(spark)(f"{folder}/*/*{suffix}"))
+    if statuses is None:
+        return {}
+    found: dict[str, list[str]] = {}
+    for i in range(len(statuses)):
+        path = statuses[i].getPath().toString()
+        parent, name = path.rsplit("/", 1)
+        if name.startswith(("_", ".")):
+            continue
+        found.setdefault(parent.rsplit("/", 1)[1], []).append(path)
+    return {k: sorted(v) for k, v in found.items()}
+
+
+def rename_into(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
+    """Rename many files written by this run (source, target); each target folder is
+    created once."""
+    if not moves:
+        return
+    path_class = _path_class(spark)
+    fs, _ = _fs_and_path(spark, moves[0][1])
+    made = set()
+    for source, target in moves:
+        dst = path_class(target)
+        parent = target.rsplit("/", 1)[0]
+        if parent not in made:
+            fs.mkdirs(path_class(parent))
+            made.add(parent)
+        if not fs.rename(path_class(source), dst):
+            raise OSError(f"could not rename {source} to {target}")

@@ -1,9 +1,11 @@
 """Upserting the bank master as feed files land in a folder.
 
-The file source remembers which files it has handed out (in the checkpoint), and
-each file's upsert is published as one committed master version named after the
-file, so a restart skips no file and re-offering a file changes nothing: its
-version is already committed (and reapplying a file is itself idempotent)."""
+The file source remembers which files it has handed out (in the checkpoint).  The
+files of one micro-batch are applied together, which equals applying them one by
+one in date order (a line's acceptance never depends on the master), and the result
+is published as one committed master version per batch, with the applied file
+names and rejected lines beside it.  A batch replayed after a failure finds its
+version committed and is skipped, so no bank is added twice."""
 
 from __future__ import annotations
 
@@ -27,32 +29,24 @@ def current_master(spark: SparkSession, store: Store, initial: DataFrame) -> Dat
 
 def start_feed_upsert(spark: SparkSession, landing: str, initial: DataFrame, store: Store,
                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Watch ``landing`` for ``NEW_BANK_DTLS_*.CSV`` files and apply each, in date
-    order within a batch, to the current master; rejected lines are quarantined
-    beside each version."""
+    """Watch ``landing`` for ``NEW_BANK_DTLS_*.CSV`` files and apply each batch of
+    them to the current master; files are expected to land in date order."""
     files = (spark.readStream.format("text").option("wholetext", True)
-             .option("maxFilesPerTrigger", 1)
              .load(f"{landing.rstrip('/')}/{feed.FEED_FILE_PREFIX}*.CSV")
              .select(F.col("_metadata.file_name").alias("file_name"), "value"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        lines = feed.file_lines(batch).persist()
-        checked = feed.checked_records(lines).persist()
-        names = sorted({r["file_name"] for r in lines.select("file_name").distinct().collect()},
-                       key=lambda n: (n[-8:-4], n[-11:-9], n[-14:-12], n))
-        for name in names:
-            # Units sort by feed date: the newest version is the current master.
-            unit = f"file={name[-8:-4]}{name[-11:-9]}{name[-14:-12]}-{name}"
-            if unit in store.committed(MASTER_TABLE):
-                continue
-            one = checked.where(F.col("file_name") == name)
-            master = upsert_banks(current_master(spark, store, initial), feed.accepted_lines(one))
-            path = store.new_attempt(MASTER_TABLE, unit)
-            master.write.mode("errorifexists").parquet(f"{path}/master")
-            feed.rejected_lines(one).write.mode("errorifexists").parquet(f"{path}/rejects")
-            store.commit(MASTER_TABLE, unit, path)
+        unit = f"batch={batch_id:012d}"
+        if unit in store.committed(MASTER_TABLE):
+            return
+        checked = feed.checked_records(feed.file_lines(batch)).persist()
+        master = upsert_banks(current_master(spark, store, initial), feed.accepted_lines(checked))
+        path = store.new_attempt(MASTER_TABLE, unit)
+        master.write.mode("errorifexists").parquet(f"{path}/master")
+        feed.rejected_lines(checked).write.mode("errorifexists").parquet(f"{path}/rejects")
+        batch.select("file_name").write.mode("errorifexists").parquet(f"{path}/files")
+        store.commit(MASTER_TABLE, unit, path)
         checked.unpersist()
-        lines.unpersist()
 
     return (files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
             .trigger(**(trigger or {"availableNow": True})).start())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from remitlake.plans import feeds as jobs
 from remitlake.sources import feed
@@ -61,3 +62,15 @@ def test_no_file_leaves_master_unchanged(spark, sf01):
 def test_feed_availability_matches_reference_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_matches_sql(jobs.feed_availability(spark, folder), folder, jobs.FEED_AVAILABILITY_SQL)
+
+
+def test_master_versions_equal_files_applied_in_turn(spark, odd):
+    from remitlake.operators.upsert import master_versions
+    accepted = jobs.bank_feed_accepted(spark, odd).cache()
+    dates = sorted(r[0] for r in accepted.select("feed_date").distinct().collect())
+    versions = master_versions(read_table(spark, odd, "banks"), accepted, dates).cache()
+    master = read_table(spark, odd, "banks")
+    for day in dates:
+        master = upsert_banks(master, accepted.where(F.col("feed_date") == day)).checkpoint()
+        got = versions.where(F.col("version") == day).drop("version")
+        assert sorted(got.collect()) == sorted(master.collect()), day
