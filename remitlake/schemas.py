@@ -23,7 +23,7 @@ PAYMENTS = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
-# Byte limits of the payment table's text columns (VARCHAR2 lengths are in bytes).
+# Limits of the payment table's text columns, counted in UTF-8 bytes, not characters.
 PAYMENT_TEXT_LIMITS = {"tran_to_bank": 30, "ifsc_code": 11, "tran_status": 10, "status": 10}
 
 # Precision bounds of the stored amounts: decimal(20,2) and decimal(12,2).
