@@ -382,3 +382,34 @@ def daily_close_figures(spark: SparkSession, folder: str,
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+def _figures_sql() -> str:
+    """Reference SQL for :func:`daily_close_figures` at the default run date, built
+    from the reference SQL of the queries it audits."""
+    from remitlake.operators import reports as report_sql
+    from remitlake.operators import routing as routing_sql
+    from remitlake.operators import totals as totals_sql
+    from remitlake.operators import upsert as upsert_sql
+    from remitlake.sources import feed as feed_sql
+    file_filter = "WHERE file_name = 'NEW_BANK_DTLS_16_07_2025.CSV'"
+    parts = [
+        ("routed_success", f"SELECT count(*) FILTER (WHERE tran_status = 'S') FROM ({routing_sql.SPLIT_BY_STATUS_SQL})"),
+        ("routed_failure", f"SELECT count(*) FILTER (WHERE tran_status = 'F') FROM ({routing_sql.SPLIT_BY_STATUS_SQL})"),
+        ("routed_pending", f"SELECT count(*) FILTER (WHERE tran_status = 'P') FROM ({routing_sql.SPLIT_BY_STATUS_SQL})"),
+        ("unrouted", f"SELECT count(*) FROM ({routing_sql.UNROUTED_PAYMENTS_SQL})"),
+        ("totals_rows", f"SELECT count(*) FROM ({totals_sql.DAILY_BANK_TOTALS_SQL})"),
+        ("totals_sum", f"SELECT coalesce(sum(total_tran_amount), 0) FROM ({totals_sql.DAILY_BANK_TOTALS_SQL})"),
+        ("detail_files", f"SELECT count(*) FROM ({report_sql.REPORT_MANIFEST_SQL})"),
+        ("detail_rows", f"SELECT coalesce(sum(row_count), 0) FROM ({report_sql.REPORT_MANIFEST_SQL})"),
+        ("banks_updated", f"SELECT count(*) FILTER (WHERE change = 'updated') FROM ({upsert_sql.BANK_UPSERT_CHANGES_SQL})"),
+        ("banks_inserted", f"SELECT count(*) FILTER (WHERE change = 'inserted') FROM ({upsert_sql.BANK_UPSERT_CHANGES_SQL})"),
+        ("banks_untouched", f"SELECT count(*) FILTER (WHERE change = 'untouched') FROM ({upsert_sql.BANK_UPSERT_CHANGES_SQL})"),
+        ("feed_accepted", f"SELECT count(*) FROM ({feed_sql.BANK_FEED_ACCEPTED_SQL}) {file_filter}"),
+        ("feed_rejected", f"SELECT count(*) FROM ({feed_sql.BANK_FEED_REJECTS_SQL}) {file_filter}"),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS figure, CAST(({query}) AS DECIMAL(38,2)) AS value" for name, query in parts)
+
+
+DAILY_CLOSE_FIGURES_SQL = _figures_sql()

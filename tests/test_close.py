@@ -125,3 +125,11 @@ def test_figures_agree_with_the_queries(spark, request, which):
         F.col("file_name") == name).count()
     assert got["feed_rejected"] == feeds.bank_feed_rejects(spark, folder).where(
         F.col("file_name") == name).count()
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_figures_match_reference_sql(spark, request, which):
+    from tests.oracle import assert_matches_sql
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(close_jobs.daily_close_figures(spark, folder), folder,
+                       close_jobs.DAILY_CLOSE_FIGURES_SQL)
