@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from remitlake.functions.dates import DateLike, as_date, date_range, file_stamp, ntz_literal
+from remitlake.functions.dates import DateLike, as_date, date_range, ntz_literal
 from remitlake.functions.text import csv_field, csv_line, decimal_text
 from remitlake.operators import reports, totals
 from remitlake.operators.errors import logged
@@ -324,10 +324,6 @@ def backfill_daily_close(spark: SparkSession, folder: str,
     return close.run(date_range(first, last)).select("run_date", "file_name", "kind", "row_count")
 
 
-def stamp(run_date: DateLike) -> str:
-    return file_stamp(run_date)
-
-
 def _figures(df: DataFrame, names: list[str]) -> DataFrame:
     """A one-row aggregate with columns ``names`` as (figure, value) rows."""
     return df.select(*[F.col(n).cast("decimal(38,2)").alias(n) for n in names]) \

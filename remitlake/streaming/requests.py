@@ -17,7 +17,6 @@ equals one batch run over all requests.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from remitlake.operators import recording
