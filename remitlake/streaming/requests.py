@@ -85,7 +85,8 @@ def recorded_payments(spark: SparkSession, store: Store, first_id: int | Column)
     return recording.number_payments(df, first_id)
 
 
-def payment_rejects(spark: SparkSession, store: Store) -> DataFrame:
+def payment_rejects(spark: SparkSession, store: Store) -> DataFrame | None:
+    """Every payment request the stream has quarantined, with its reason."""
     return _read(spark, store, PAYMENTS_TABLE, "rejects")
 
 
@@ -99,6 +100,7 @@ def recorded_notifications(spark: SparkSession, store: Store, first_id: int = 1)
     return recording.number_notifications(df, first_id)
 
 
-def notification_rejects(spark: SparkSession, store: Store) -> DataFrame:
+def notification_rejects(spark: SparkSession, store: Store) -> DataFrame | None:
+    """Every notification request the stream has quarantined, with its reason."""
     return _read(spark, store, NOTIFICATIONS_TABLE, "rejects")
 
