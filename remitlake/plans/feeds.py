@@ -91,3 +91,18 @@ SELECT n.run_date, n.file_name, p.file_name IS NOT NULL AS has_file,
 FROM named n LEFT JOIN present p USING (file_name) LEFT JOIN acc a USING (file_name)
 LEFT JOIN rej r USING (file_name)
 """
+
+
+def bank_master_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the bank master: one per feed file date, each the master after
+    applying the feed files up to that date in order, computed in one set-based job."""
+    from remitlake.operators.upsert import master_versions
+    accepted = bank_feed_accepted(spark, folder)
+    dates = sorted(r[0] for r in accepted.select("feed_date").distinct().collect()
+                   if r[0] is not None)
+    banks = read_table(spark, folder, "banks")
+    if not dates:
+        return banks.where(F.lit(False)).select(
+            F.lit(None).cast("date").alias("feed_date"), *banks.columns)
+    return master_versions(banks, accepted, dates).withColumnRenamed("version", "feed_date") \
+        .select("feed_date", *banks.columns)

@@ -74,3 +74,12 @@ def test_master_versions_equal_files_applied_in_turn(spark, odd):
         master = upsert_banks(master, accepted.where(F.col("feed_date") == day)).checkpoint()
         got = versions.where(F.col("version") == day).drop("version")
         assert sorted(got.collect()) == sorted(master.collect()), day
+
+
+def test_history_ends_at_the_replayed_master(spark, sf01):
+    history = jobs.bank_master_history(spark, sf01)
+    last = history.agg(F.max("feed_date")).first()[0]
+    final = history.where(F.col("feed_date") == last).drop("feed_date")
+    assert sorted(final.collect()) == sorted(jobs.replay_bank_feeds(spark, sf01).collect())
+    assert history.select("feed_date").distinct().count() == \
+        read_table(spark, sf01, "bank_feed_lines").select("file_name").distinct().count()
