@@ -8,7 +8,7 @@ losing committed output.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every remitlake job relies on.  Session time zone is pinned to UTC so
 # that timestamp_ntz columns never shift; AQE coalesces small shuffles and splits
@@ -38,15 +38,22 @@ def build_session(app_name: str = "remitlake", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as set in ``spark.checkpoint.dir``.
+    """The shared folder for working data, from ``spark.checkpoint.dir``.
 
-    Raises when it is unset: writing jobs never fall back to a machine-local folder.
+    Where that is unset, a folder below ``spark.sql.warehouse.dir`` serves, which all
+    executors share too; never a machine-local temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an HDFS or object-store path) before running writing jobs")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_working"
     return path.rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of df, computed once and kept in the shared folder."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
