@@ -108,6 +108,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier | None:
     rows = (_features_of(drawn).join(known, "doc_id", "left")
             .where(F.col("quality").isNull() | (F.col("quality") == 1) & ~is_held_out(F.col("doc_id")))
             .select("features", F.col("quality").isNotNull().alias("good")).toArrow())
+    if not rows.num_rows:
+        return None
     features = np.array(rows.column("features").combine_chunks().flatten()).reshape(rows.num_rows, -1)
     good = rows.column("good").to_numpy()
     if not good.any() or good.all():
