@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,55 +22,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.llm.text_arrays import sliced
+from remitlake.llm.word_ids import WordIds
 from remitlake.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 MAX_LENGTH = 4096
-CACHED_WORDS = 1_000_000
 PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint")
 
 
-class WordEncoder:
-    """Token ids of words, remembered from batch to batch up to CACHED_WORDS words."""
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self.places: dict[str, int] = {}
-        self.ends, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end-of-document ids included, and each text's count."""
-        words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-        per_text = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.places) + len(distinct) > CACHED_WORDS:
-            self._forget()
-        if new := [word for word in distinct if word not in self.places]:
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-            ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) + self.ends[-1]
-            self.ends = np.concatenate([self.ends, ends])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
-        places = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))
-        places = places[coded.indices.to_numpy(zero_copy_only=False)]
-        starts, lengths = self.ends[places], self.ends[places + 1] - self.ends[places]
-        before = np.concatenate([[0], np.cumsum(lengths)])
-        last_word = np.cumsum(per_text)
-        counts = before[last_word] - before[last_word - per_text] + 1
-        out = np.full(int(counts.sum()), END_OF_DOCUMENT, np.uint32)
-        is_word_id = np.ones(len(out), bool)
-        is_word_id[np.cumsum(counts) - 1] = False
-        out[is_word_id] = self.ids[np.arange(before[-1]) + np.repeat(starts - before[:-1], lengths)]
-        return out, counts
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The vocabulary at path; a worker process keeps it for its next tasks."""
+    from tokenizers import Tokenizer
+
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return (np.fromiter((i for ids in found for i in ids), np.uint32),
+                np.fromiter(map(len, found), np.int64, len(found)))
+
+    return WordIds(encode)
+
+
+def encode_documents(texts: pa.Array, vocabulary: WordIds) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, end-of-document ids included, and each text's count."""
+    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    last_word = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64))
+    ids, lengths = vocabulary.look_up(words.flatten())
+    ends = np.concatenate([[0], np.cumsum(lengths)])[last_word]
+    counts = np.diff(ends, prepend=0) + 1
+    out = np.full(int(counts.sum()), END_OF_DOCUMENT, np.uint32)
+    is_word_id = np.ones(len(out), bool)
+    is_word_id[np.cumsum(counts) - 1] = False
+    out[is_word_id] = ids
+    return out, counts
 
 
 def cut(counts: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,9 +93,9 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, max_length: int = MA
         raise ValueError(f"max_length must be a power of two, not {max_length}")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
+        vocabulary = word_ids(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
         for batch in sliced(batches, "text"):
-            ids, counts = encoder.encode(batch.column("text"))
+            ids, counts = encode_documents(batch.column("text"), vocabulary)
             document, start, length = cut(counts, max_length)
             ends = np.concatenate([[0], np.cumsum(length * 4)]).astype(np.int32)
             binary = pa.Array.from_buffers(
