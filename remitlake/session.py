@@ -8,6 +8,8 @@ losing committed output.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every remitlake job relies on.  Session time zone is pinned to UTC so
@@ -57,3 +59,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """The rows of df, written once as Parquet to a new folder in the shared one.
+
+    Smaller on disk than a checkpoint; it stays until its owner clears the shared folder.
+    """
+    path = f"{shared_dir(df.sparkSession)}/saved/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
