@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitlake.session import saved
 from remitlake.sources.tables import read_table
 
 
@@ -53,7 +54,7 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     repeated = (chunks.groupBy("hash")
                 .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max(F.struct("doc_id", "place")).alias("last"))
                 .where("first != last").select("hash", "first"))
-    found = chunks.join(repeated, "hash")
+    found = saved(chunks.join(repeated, "hash"))
     is_first = F.struct("doc_id", "place").eqNullSafe(F.col("first"))
     kept = found.where(is_first).select("hash", F.col("chunk").alias("kept_chunk")).distinct()
     removed = (found.where(~is_first & F.col("doc_id").isNotNull()).join(kept, "hash")
