@@ -23,7 +23,7 @@ from remitlake.llm.word_ids import WordIds
 from remitlake.sources.tables import read_table
 
 LONG_WORD = 1000
-MEMORY_LIMIT = "400MB"
+MEMORY_LIMIT = "200MB"
 
 # place numbers the bytes of all words; a pair's key puts its rank before its place
 CONTRACT = """
@@ -50,11 +50,29 @@ FROM (SELECT text, place, chars FROM ids JOIN vocabulary USING (token) ORDER BY
 """
 
 
-class BytePairs:
-    """The merge table of a rank file and the queries over it, in a DuckDB of this process."""
+class Database:
+    """A DuckDB of this process, with one thread and bounded memory."""
 
-    def __init__(self, tokenizer_dir: str | None):
+    def __init__(self, **tables: pa.Table):
         import duckdb
+
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": MEMORY_LIMIT})
+        for name, table in tables.items():
+            self.db.register("given", table)
+            self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
+            self.db.unregister("given")
+
+    def query(self, sql: str, name: str, **columns) -> pa.Table:
+        self.db.register(name, pa.table(columns))
+        result = self.db.sql(sql).to_arrow_table()
+        self.db.unregister(name)
+        return result
+
+
+class Encoder:
+    """The merge table of a rank file and the query that applies it."""
+
+    def __init__(self, tokenizer_dir: str | None):
         import regex
         import tiktoken
 
@@ -63,24 +81,11 @@ class BytePairs:
         self.whole = tiktoken.Encoding("bytes", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.of_byte = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
         self.words = WordIds(self.encode)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": MEMORY_LIMIT})
-        pairs = np.array([(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items()
-                          for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks], np.int32)
-        self._table("merges", first=pairs[:, 0], second=pairs[:, 1], merged=pairs[:, 2])
-        # one character per byte, as the bytes of a token need not be valid UTF-8
-        self._table("vocabulary", token=np.array(list(ranks.values()), np.int32),
-                    chars=[token.decode("latin-1") for token in ranks])
-
-    def _table(self, name: str, **columns) -> None:
-        self.db.register("given", pa.table(columns))
-        self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
-        self.db.unregister("given")
-
-    def _query(self, sql: str, name: str, **columns) -> pa.Table:
-        self.db.register(name, pa.table(columns))
-        result = self.db.sql(sql).to_arrow_table()
-        self.db.unregister(name)
-        return result
+        pairs = np.fromiter((
+            part for token, rank in ranks.items() for i in range(1, len(token))
+            if token[:i] in ranks and token[i:] in ranks
+            for part in (ranks[token[:i]], ranks[token[i:]], rank)), np.int32).reshape(-1, 3)
+        self.db = Database(merges=pa.table({"first": pairs[:, 0], "second": pairs[:, 1], "merged": pairs[:, 2]}))
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and how many each has.
@@ -92,8 +97,8 @@ class BytePairs:
         long = {i: self.whole.encode_ordinary(words[i]) for i, word in enumerate(data) if len(word) > LONG_WORD}
         data = [b"" if i in long else word for i, word in enumerate(data)] if long else data
         symbols = np.frombuffer(b"".join(data), np.uint8)
-        found = self._query(CONTRACT, "symbols", place=np.arange(len(symbols)), token=self.of_byte[symbols],
-                            word=np.repeat(np.arange(len(data), dtype=np.int32), [len(word) for word in data]))
+        found = self.db.query(CONTRACT, "symbols", place=np.arange(len(symbols)), token=self.of_byte[symbols],
+                              word=np.repeat(np.arange(len(data), dtype=np.int32), [len(word) for word in data]))
         ids, word = found.column("token").to_numpy(), found.column("word").to_numpy()
         if long:
             word = np.concatenate([word, np.repeat(list(long), [len(x) for x in long.values()])])
@@ -101,10 +106,20 @@ class BytePairs:
             ids, word = np.concatenate([ids, *long.values()])[order], word[order]
         return ids, np.bincount(word, minlength=len(words))
 
+
+class Decoder:
+    """The bytes of each token and the query that concatenates them."""
+
+    def __init__(self, tokenizer_dir: str | None):
+        ranks = load_ranks(tokenizer_dir)
+        # one character per byte, as the bytes of a token need not be valid UTF-8
+        self.db = Database(vocabulary=pa.table({
+            "token": np.array(list(ranks.values()), np.int32), "chars": [token.decode("latin-1") for token in ranks]}))
+
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
         """The bytes of each text, given the ids of all texts and how many each has."""
-        found = self._query(CONCATENATE, "ids", text=np.repeat(np.arange(len(counts)), counts),
-                            place=np.arange(len(ids)), token=ids.astype(np.int32))
+        found = self.db.query(CONCATENATE, "ids", text=np.repeat(np.arange(len(counts)), counts),
+                              place=np.arange(len(ids)), token=ids.astype(np.int32))
         texts = [b""] * len(counts)
         for text, chars in zip(found.column("text").to_pylist(), found.column("chars").to_pylist()):
             texts[text] = chars.encode("latin-1")
@@ -112,16 +127,16 @@ class BytePairs:
 
 
 @lru_cache(maxsize=1)
-def byte_pairs(tokenizer_dir: str | None) -> BytePairs:
-    """A worker process keeps its tables for its next tasks."""
-    return BytePairs(tokenizer_dir)
+def encoder(tokenizer_dir: str | None) -> Encoder:
+    """A worker process keeps its tables and words for its next tasks."""
+    return Encoder(tokenizer_dir)
 
 
 def encode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """doc_id and ids of every text. A null or empty text has no ids; repeated rows are each
     encoded. Columns other than doc_id and text are ignored."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = byte_pairs(tokenizer_dir)
+        pairs = encoder(tokenizer_dir)
         for batch in sliced(batches, "text"):
             words = [pairs.split(text or "") for text in batch.column("text").to_pylist()]
             ids, lengths = pairs.words.look_up(pa.array([w for text in words for w in text], pa.large_string()))
@@ -137,14 +152,14 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 def decode(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """doc_id, n_tokens, ids_sha256 (of the decimal ids joined by commas) and the decoded bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = byte_pairs(tokenizer_dir)
+        decoder = Decoder(tokenizer_dir)
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
                 lists = part.column("ids")
                 counts = lists.value_lengths().to_numpy(zero_copy_only=False)
                 ids = lists.flatten().to_numpy()
-                texts = pairs.decode(ids, counts)
+                texts = decoder.decode(ids, counts)
                 digits = list(map(str, ids.tolist()))
                 ends = np.cumsum(counts)
                 digests = [hashlib.sha256(",".join(digits[end - n:end]).encode()).hexdigest() for end, n in zip(ends, counts)]

@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 
 class WordIds:
