@@ -95,12 +95,25 @@ def find_words(texts: Texts) -> Words:
     return Words(starts, ends, np.searchsorted(starts, texts.offsets))
 
 
+class SpanHashes:
+    """64-bit hashes of any parts of data, from one running sum over its bytes."""
+
+    def __init__(self, data: np.ndarray):
+        powers, self.inverses = _powers_to(len(data) + 1)
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUE[data] * powers[:-1], out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A hash of each data[start:end], equal for equal bytes wherever they stand."""
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverses[starts] + (ends - starts).astype(np.uint64))
+
+    def rolling(self, size: int) -> np.ndarray:
+        """A hash of size bytes from every place that has as many."""
+        return (self.sums[size:] - self.sums[:-size]) * self.inverses[:len(self.sums) - size]
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each data[start:end], equal for equal bytes wherever they stand."""
-    powers, inverses = _powers_to(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * powers[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+    return SpanHashes(data).of(starts, ends)
 
 
 def hash_shingles(word_hashes: np.ndarray, first: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
