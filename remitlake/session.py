@@ -27,6 +27,8 @@ DEFAULT_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(app_name: str = "remitlake", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -65,7 +67,14 @@ def saved(df: DataFrame) -> DataFrame:
     """The rows of df, written once as Parquet to a new folder in the shared one.
 
     Smaller on disk than a checkpoint; it stays until its owner clears the shared folder.
+    Nothing reads the shuffle files of the write again, so Spark removes them at its end.
     """
-    path = f"{shared_dir(df.sparkSession)}/saved/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/saved/{uuid.uuid4().hex}"
+    before = spark.conf.get(REMOVE_SHUFFLES, "false")
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
