@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from remitlake.llm.suffix_arrays import common_prefixes, suffix_array
 from remitlake.llm.text_arrays import SpanHashes, Texts, as_texts, hash_spans, mix, sliced
@@ -192,16 +193,29 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     return throughout.union(in_shards).union(_across_shards(shards.where("shards > 1").drop("shards")))
 
 
-def remove_repeated(docs: DataFrame) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans and kept (the remaining bytes) of every document.
+def _whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """gone, widened to all bytes of characters that it holds a part of."""
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    if not len(starts):
+        return gone
+    return np.repeat(np.logical_or.reduceat(gone, starts), np.diff(np.append(starts, len(data))))
+
+
+def remove_repeated(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
+    """doc_id, n_bytes, n_removed, n_spans, kept (the remaining bytes) and others (a struct of
+    the other columns) of every document.
+
+    A repeated string may start or end within a character; with whole_characters all of
+    that character goes, so that the rest is text again.
 
     Texts count as UTF-8 bytes. A string may repeat within a text, and overlaps itself in a
     long run of one letter. All copies go, the first one included. A null text counts as empty.
     Repeated rows are copies of each other. A row with a null doc_id is left whole and is not
-    searched. Columns other than doc_id and text are ignored.
+    searched.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    runs = (repeated_runs(docs.where("doc_id is not null and octet_length(text) >= 200"))
+    others = F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")))
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), others.alias("others"))
+    runs = (repeated_runs(docs.drop("others").where("doc_id is not null and octet_length(text) >= 200"))
             .groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("runs")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,6 +226,8 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
             low, high = (found.field(i).to_numpy() + texts.offsets[text] for i in range(2))
             depth = np.bincount(low, minlength=len(texts.data) + 1) - np.bincount(high + LENGTH, minlength=len(texts.data) + 1)
             gone = np.cumsum(depth[:-1]) > 0
+            if whole_characters:
+                gone = _whole_characters(texts.data, gone)
             sums = np.concatenate([[0], np.cumsum(gone)])[texts.offsets]
             begins = gone.copy()
             begins[1:] &= ~gone[:-1]
@@ -221,11 +237,12 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
             kept, ends = texts.data[~gone], (texts.offsets - sums).astype(np.int32)
             binary = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(kept)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(texts.offsets)), pa.array(np.diff(sums)), pa.array(np.diff(spans)), binary],
-                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                [batch.column("doc_id"), pa.array(np.diff(texts.offsets)), pa.array(np.diff(sums)), pa.array(np.diff(spans)), binary,
+                 batch.column("others")], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "others"])
 
-    return docs.join(runs, "doc_id", "left").mapInArrow(
-        cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    schema = T.StructType([*(T.StructField(name, T.LongType()) for name in ("doc_id", "n_bytes", "n_removed", "n_spans")),
+                           T.StructField("kept", T.BinaryType()), docs.schema["others"]])
+    return docs.join(runs, "doc_id", "left").mapInArrow(cut, schema)
 
 
 def document_remains(spark: SparkSession, folder: str) -> DataFrame:
