@@ -54,9 +54,11 @@ def report_date_text(ts: Column | str) -> Column:
 
 
 def whole_second(ts: Column | str) -> Column:
-    """Cut a timestamp_ntz to the whole second (toward the past)."""
+    """Cut a timestamp_ntz to the whole second (toward the past), in any session time
+    zone: taking the fraction off never passes through a zoned timestamp."""
     column = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_trunc("second", column).cast("timestamp_ntz")
+    fraction = F.extract(F.lit("SECOND"), column) % 1
+    return column - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), fraction)
 
 
 def date_range(start: DateLike, end: DateLike) -> list[dt.date]:

@@ -17,8 +17,6 @@ from remitlake.functions.dates import ntz_literal
 from remitlake.functions.text import digits_of_tail
 from remitlake.schemas import ERROR_LOG
 
-MESSAGE_BYTES = 512
-
 
 class JobFailed(RuntimeError):
     """A job step failed; it has been logged under ``module`` with the underlying
@@ -34,10 +32,10 @@ def error_log_rows(failures: DataFrame, as_of: dt.datetime) -> DataFrame:
     as error-log rows; ``status`` takes its default ``A`` when not supplied."""
     from remitlake.operators.validation import with_defaults
     return with_defaults(failures, {"status": "A"}).select(
-        F.substring("module_name", 1, 30).alias("module_name"),
+        "module_name",
         F.col("error_no").cast("long").alias("error_no"),
         ntz_literal(as_of).alias("error_date"),
-        F.substring("error_msg", 1, MESSAGE_BYTES).alias("error_msg"),
+        "error_msg",
         digits_of_tail("backtrace").alias("error_line_no"),
         F.col("status").cast("string").alias("status"))
 
@@ -56,7 +54,7 @@ def logged(spark: SparkSession, log_path: str, module: str, code: int):
     try:
         yield
     except Exception as error:
-        message = str(error).splitlines()[0] if str(error) else type(error).__name__
+        message = str(error) or type(error).__name__
         failures = spark.createDataFrame(
             [(module, code, message, backtrace_of(error))],
             "module_name string, error_no long, error_msg string, backtrace string")

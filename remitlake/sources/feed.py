@@ -69,7 +69,7 @@ def feed_records(lines: DataFrame) -> DataFrame:
 
 def _bad_phone(field: str) -> Column:
     value = F.col(field)
-    digits = value.rlike(r"^[0-9]+$")
+    digits = value.rlike(r"\A[0-9]+\z")
     number = value.try_cast("decimal(38,0)")
     fits = F.coalesce(number < F.lit(str(MAX_PHONE)).cast("decimal(38,0)"), F.lit(False))
     return value.isNotNull() & ~(digits & fits)
