@@ -2,17 +2,12 @@
 manifest, their exact text lines, and the writers that publish them as named CSV
 files.
 
-Lines are built with column expressions (no Python per row).  Detail files are
-written by executors in one pass: lines are range-partitioned by (file, line), so a
-very large bank's file is spread over several tasks instead of one, and every
-task's slice is in line order.  A file written by one task is renamed to its final
-name; a file spread over several tasks is published as a folder of that name whose
-part files, in name order, concatenate to the file.
+Lines are built with column expressions (no Python per row) and numbered by many tasks.
+Every file is then written by one task in line order and renamed to its name.
 """
 
 from __future__ import annotations
 
-import math
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,8 +19,6 @@ from remitlake.operators.numbering import dense_number
 from remitlake.schemas import DETAIL_HEADER, PAYMENT_COLUMNS, STATUS_WORDS, TOTALS_HEADER
 from remitlake.sources import files
 
-DEFAULT_LINES_PER_PART = 1_000_000
-
 
 def totals_file_name(run_date: DateLike) -> str:
     return f"DAILY_BANK_AMOUNT_RPT_{file_stamp(run_date)}.CSV"
@@ -83,8 +76,9 @@ def bank_detail_lines(routed: DataFrame, run_date: DateLike) -> DataFrame:
     """Every line of every detail file: the header as line 1, then the file's rows by
     ascending ``tran_id``.  Line numbers come from bucketed dense numbering, so a
     large bank's file is numbered by many tasks."""
-    manifest = report_manifest(routed, run_date)
-    headers = manifest.select("file_name", F.lit(1).cast("long").alias("line_no"),
+    # an empty bank name and a null one share a file, and so a header
+    names = report_manifest(routed, run_date).select("file_name").distinct()
+    headers = names.select("file_name", F.lit(1).cast("long").alias("line_no"),
                               F.lit(DETAIL_HEADER).alias("line"))
     rows = bank_detail_reports(routed, run_date).select(
         "file_name", "tran_id", detail_line().alias("line"))
@@ -107,66 +101,47 @@ def daily_totals_report_lines(totals: DataFrame, run_date: DateLike) -> DataFram
     return header.unionByName(body)
 
 
-_UNSAFE = re.compile(r"[/\\:\x00-\x1f\x7f]")
+_UNSAFE = re.compile(r"[%/\\:\x00-\x1f\x7f]")
 
 
 def safe_file_name(name: str) -> str:
-    """A report file name usable on any file system: path separators, colons and
-    control characters become ``_``."""
-    return _UNSAFE.sub("_", name)
-
+    """A report file name usable on any file system: path separators, colons, control
+    characters and percent signs become ``%`` and their code, so names stay different."""
+    return _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", name)
 
-def write_lines(spark: SparkSession, lines: DataFrame, manifest: list[tuple[str, int]],
-                folder: str, lines_per_part: int = DEFAULT_LINES_PER_PART) -> list[str]:
-    """Write ``lines`` (file_name, line_no, line) as named text files into ``folder``.
 
-    ``manifest`` lists (file_name, line count) for every file to write.  Returns the
-    published paths, in sorted file-name order.
+def write_lines(spark: SparkSession, lines: DataFrame, names: list[str], folder: str) -> dict[str, str]:
+    """Write ``lines`` (file_name, line_no, line) as one text file per name into ``folder``.
 
-    Lines are cut into chunks of ``lines_per_part`` consecutive lines of one file and
-    range-partitioned by (file, chunk): a chunk never splits, so a file below the
-    chunk size is written whole by one task, while a large bank's file is spread
-    over several tasks in order.  Spark writes into ``folder/_staging``, one folder
-    per file keyed by a 64-bit hash of its name; a single-part file is then renamed
-    to its name, a multi-part one becomes a folder of that name with ordered parts.
+    Returns the path of each of ``names``. Lines are rendered and numbered by all tasks;
+    then each file is streamed by one task in line order, whatever its size, with as many
+    tasks as the shuffle has partitions. Spark writes into ``folder/_staging``, one folder per
+    file keyed by a 64-bit hash of its name, and the files are renamed from there.
 
     The key is numeric on purpose: for a string partition column the writer sorts
     on a null-normalised copy of the key, which drops the line order; with a number
     the writer's required ordering is a prefix of (key, line_no) and no sort is added.
     """
-    if not manifest:
-        return []
+    if not names:
+        return {}
     staging = f"{folder}/_staging"
-    names = sorted(name for name, _ in manifest)
     keys = {r[0]: r[1] for r in spark.createDataFrame([(n,) for n in names], "file_name string")
             .select("file_name", F.xxhash64("file_name").alias("k")).collect()}
     if len(set(keys.values())) != len(keys):
         raise ValueError("two report file names share a 64-bit key; rename one")
-    chunks = sum(max(1, math.ceil(n / lines_per_part)) for _, n in manifest)
-    parts = max(1, min(chunks, spark.sparkContext.defaultParallelism))
-    chunk = F.floor((F.col("line_no") - 1) / F.lit(lines_per_part))
-    (lines.withColumn("_chunk", chunk)
-     .repartitionByRange(parts, "file_name", "_chunk")
-     .withColumn("file_key", F.xxhash64("file_name"))
+    (lines.withColumn("file_key", F.xxhash64("file_name"))
+     .repartition("file_key")
      .sortWithinPartitions("file_key", "line_no")
      .select("file_key", "line")
-     .write.mode("errorifexists").option("lineSep", "\n")
+     .write.mode("errorifexists").option("lineSep", "\n").option("maxRecordsPerFile", 0)
      # Tasks move their own files into place (in parallel) instead of the driver
      # moving every file at job end; safe because the folder is an unpublished
      # attempt until the caller commits it.
      .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
      .partitionBy("file_key").text(staging))
     written = files.list_tree(spark, staging, suffix=".txt")
-    moves, published = [], []
-    for name in names:
-        pieces = written.get(f"file_key={keys[name]}", [])
-        target = f"{folder}/{safe_file_name(name)}"
-        if len(pieces) == 1:
-            moves.append((pieces[0], target))
-        else:
-            moves += [(piece, f"{target}/part-{i:05d}") for i, piece in enumerate(pieces)]
-        published.append(target)
-    files.rename_into(spark, moves)
+    published = {name: f"{folder}/{safe_file_name(name)}" for name in keys}
+    files.rename_into(spark, [(written[f"file_key={keys[name]}"][0], path) for name, path in published.items()])
     return published
 
 

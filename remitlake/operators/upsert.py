@@ -114,7 +114,8 @@ BANK_UPSERT_CHANGES_SQL = ("SELECT bank_id, bank_name, change FROM ("
                            + _upsert_sql(_DEFAULT_FILE, change=True) + ")")
 
 
-def master_versions(banks: DataFrame, feed: DataFrame, versions: list) -> DataFrame:
+def master_versions(banks: DataFrame, feed: DataFrame, versions: list,
+                    known: DataFrame | None = None) -> DataFrame:
     """The master after each of several feed dates at once, as (version, bank...) rows.
 
     ``versions`` are the feed dates (a short list, one per file).  A feed line is
@@ -123,7 +124,8 @@ def master_versions(banks: DataFrame, feed: DataFrame, versions: list) -> DataFr
     over all versions: the rows produced are exactly the versions' masters, with no
     pairing of lines against dates.  New names get one id each, by first appearance,
     the same in every version; the result for the last version equals
-    :func:`upsert_banks` over all the lines."""
+    :func:`upsert_banks` over all the lines. ``known`` (bank_name, bank_id) are ids given
+    before, which their names keep; other new names are numbered above them."""
     dates = F.array(*[F.lit(str(v)).cast("date") for v in versions])
     order = _line_order(feed)
     same_name = Window.partitionBy("bank_name").orderBy("_order")
@@ -142,8 +144,13 @@ def master_versions(banks: DataFrame, feed: DataFrame, versions: list) -> DataFr
                       for dst, src in _VALUES.items()]))
     firsts = (feed.withColumn("_order", order).groupBy("bank_name").agg(F.min("_order").alias("_first"))
               .join(master.select("bank_name"), "bank_name", "left_anti"))
-    ids = dense_number(firsts, "_first", "bank_id", start=_first_new_id(banks)).select(
-        "bank_name", "bank_id")
+    if known is None:
+        ids = dense_number(firsts, "_first", "bank_id", start=_first_new_id(banks)).select("bank_name", "bank_id")
+    else:
+        everyone = banks.select("bank_id").union(known.select("bank_id"))
+        ids = (dense_number(firsts.join(known, "bank_name", "left_anti"), "_first", "bank_id", start=_first_new_id(everyone))
+               .select("bank_name", "bank_id")
+               .union(firsts.join(known, "bank_name").select("bank_name", "bank_id")))
     inserted = effective.join(ids, "bank_name", "inner").select(
         "version", "bank_id", "bank_name",
         *[F.col(f"_{src}").alias(dst) for dst, src in _VALUES.items()])

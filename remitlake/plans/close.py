@@ -107,8 +107,15 @@ class DailyClose:
     def load_banks(self, run_dates: list[DateLike]) -> list[dt.date]:
         """Upsert the feed file of each run date (those that have one) into the
         master, in date order, writing one master version per such date in one job.
-        Returns the dates that had a file."""
+        Returns the dates that had a file.
+
+        When a missed date is caught up, the later versions are built anew on top of it.
+        A name keeps the id that any version gave it, and new names get ids above all."""
         dates = sorted({as_date(r) for r in run_dates})
+        loaded = self.store.committed("banks")
+        known = self.master().select("bank_name", "bank_id") if loaded else None
+        later = [dt.date.fromisoformat(u.split("=")[1]) for u in loaded]
+        dates = sorted({*dates, *(d for d in later if d > dates[0])})
         names = {feed.feed_file_name(d): d for d in dates}
         lines = self.feed_lines().where(F.col("file_name").isin(list(names)))
         present = sorted(names[r[0]] for r in lines.select("file_name").distinct().collect())
@@ -116,7 +123,7 @@ class DailyClose:
             return []
         checked = feed.checked_records(lines).persist()
         base = self.master(present[0], before=True)
-        versions = master_versions(base, feed.accepted_lines(checked), present)
+        versions = master_versions(base, feed.accepted_lines(checked), present, known)
         attempt = self.store.new_attempt("banks", f"dates={present[0]}_{present[-1]}")
         versions.write.mode("errorifexists").partitionBy("version").parquet(f"{attempt}/master")
         (feed.rejected_lines(checked).withColumn("version", feed.file_date(F.col("file_name")))
@@ -188,16 +195,14 @@ class DailyClose:
     # -- reports ----------------------------------------------------------------------
 
     def _publish(self, step: str, run_dates: list[dt.date], lines: DataFrame,
-                 manifest: list[tuple[dt.date, str, str, int, int]]) -> None:
+                 manifest: list[tuple[dt.date, str, str, int]]) -> None:
         """Write report lines as named files and commit one unit per run date.
 
-        ``manifest`` rows are (run_date, file_name, kind, data rows, lines)."""
+        ``manifest`` rows are (run_date, file_name, kind, data rows)."""
         attempt = self.store.new_attempt(f"reports_{step}",
                                          f"dates={run_dates[0]}_{run_dates[-1]}")
-        published = reports.write_lines(self.spark, lines,
-                                         [(name, n) for _, name, _, _, n in manifest], attempt)
-        by_name = dict(zip(sorted(name for _, name, _, _, _ in manifest), published))
-        rows = [(r, name, kind, count, by_name[name]) for r, name, kind, count, _ in manifest]
+        published = reports.write_lines(self.spark, lines, [name for _, name, _, _ in manifest], attempt)
+        rows = [(r, name, kind, count, published[name]) for r, name, kind, count in manifest]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1) \
             .write.mode("errorifexists").parquet(f"{attempt}/_manifest")
         self.store.commit_many(f"reports_{step}", [(_unit(r), f"{attempt}/_manifest")
@@ -223,8 +228,7 @@ class DailyClose:
             "file_name string, line_no long, line string")
         counts = {r["run_date"]: r["n"] for r in
                   sums.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()}
-        manifest = [(r, reports.totals_file_name(r), "totals", counts.get(r, 0),
-                     counts.get(r, 0) + 1) for r in run_dates]
+        manifest = [(r, reports.totals_file_name(r), "totals", counts.get(r, 0)) for r in run_dates]
         self._publish(STEP_TOTALS, run_dates, headers.unionByName(body), manifest)
 
     def write_details(self, run_dates: list[dt.date]) -> None:
@@ -239,11 +243,9 @@ class DailyClose:
         named = routed.withColumn("file_name", F.concat(
             F.coalesce("tran_to_bank", F.lit("")), F.lit("_"), word, F.lit("_TRAN_DTLS_"),
             stamp, F.lit(".CSV")))
-        pairs = (named.groupBy("run_date", "file_name", "tran_to_bank")
-                 .agg(F.count(F.lit(1)).alias("n")).collect())
-        manifest = [(p["run_date"], p["file_name"], "detail",
-                     0 if p["tran_to_bank"] is None else p["n"],
-                     1 + (0 if p["tran_to_bank"] is None else p["n"])) for p in pairs]
+        # an empty bank name and a null one share a file
+        manifest = [(r["run_date"], r["file_name"], "detail", r["n"]) for r in
+                    named.groupBy("run_date", "file_name").agg(F.count("tran_to_bank").alias("n")).collect()]
         rows = named.where(F.col("tran_to_bank").isNotNull()).select(
             "file_name", "tran_id", reports.detail_line().alias("line"))
         numbered = dense_number(rows, "tran_id", "line_no", start=2, by=["file_name"])
@@ -255,15 +257,21 @@ class DailyClose:
     def outputs(self, run_dates: list[dt.date]) -> DataFrame:
         """The committed report files of ``run_dates``: run_date, file_name, kind,
         row_count and path."""
-        paths = set()
+        own: list[tuple[str, dt.date]] = []
         for step in (STEP_TOTALS, STEP_DETAILS):
             committed = self.store.committed(f"reports_{step}")
-            paths |= {committed[_unit(r)] for r in run_dates if _unit(r) in committed}
-        if not paths:
+            own += [(committed[_unit(r)], r) for r in run_dates if _unit(r) in committed]
+        if not own:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-        wanted = [r.isoformat() for r in run_dates]
-        return (self.spark.read.schema(MANIFEST_SCHEMA).parquet(*sorted(paths))
-                .where(F.col("run_date").cast("string").isin(wanted)))
+        # A manifest may list dates that a later attempt has replaced: each date counts
+        # only in the manifest committed for it.
+        attempt = F.regexp_extract(F.col("path"), r"/(attempt=[^/]*)/", 1)
+        current = self.spark.createDataFrame(
+            [(path.split("/attempt=")[1].split("/")[0], r) for path, r in own], "_attempt string, run_date date")
+        listed = self.spark.read.schema(MANIFEST_SCHEMA).parquet(*sorted({path for path, _ in own}))
+        return (listed.withColumn("_attempt", F.replace(attempt, F.lit("attempt="), F.lit("")))
+                .join(F.broadcast(current), ["_attempt", "run_date"], "left_semi")
+                .select("run_date", "file_name", "kind", "row_count", "path"))
 
     # -- the close ----------------------------------------------------------------------
 

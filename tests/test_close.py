@@ -133,3 +133,54 @@ def test_figures_match_reference_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_matches_sql(close_jobs.daily_close_figures(spark, folder), folder,
                        close_jobs.DAILY_CLOSE_FIGURES_SQL)
+
+
+def payments_to(spark, folder, banks):
+    """A folder with made-up payments of 15 July to the given banks, and real masters."""
+    rows = [(i, bank) for i, bank in enumerate(banks)]
+    (spark.createDataFrame(rows, "tran_id long, tran_to_bank string")
+     .selectExpr("tran_id", "cast(1.5 as decimal(20,2)) tran_amount", "timestamp_ntz '2025-07-15 10:00:00' tran_date",
+                 "1L tran_from_account", "2L tran_to_account", "tran_to_bank", "'I' ifsc_code", "'S' tran_status",
+                 "1L tran_type_id", "cast(0 as decimal(12,2)) tran_charges", "cast(null as string) status")
+     .write.parquet(f"{folder}/payments.parquet"))
+    return folder
+
+
+def test_unusual_bank_names_and_long_files(spark, scratch, sf01):
+    banks = ["", None, "A/B", "A:B", "A%2FB", "..", "A\nB"] + ["Big"] * 3000
+    folder = payments_to(spark, os.path.join(scratch, f"names-{uuid.uuid4().hex[:8]}"), banks)
+    for name in ("banks", "bank_feed_lines"):
+        spark.read.parquet(f"{sf01}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    rows = {r["file_name"]: r for r in fresh_close(spark, scratch, folder).run([RUN_DATE]).collect() if r["kind"] == "detail"}
+    assert len(rows) == len({b or "" for b in banks})
+    lines = [line for r in rows.values() for line in open(r["path"], encoding="utf-8", newline="").read().split("\n")]
+    assert sum(line.startswith("tran_id,") for line in lines) == len(rows)
+    big = file_lines(next(r["path"] for n, r in rows.items() if n.startswith("Big_")))
+    assert [int(line.split(",")[0]) for line in big[1:]] == list(range(7, 3007))
+    assert rows["_SUCCESS_TRAN_DTLS_16_07_2025.CSV"]["row_count"] == 1
+    got = payments.bank_detail_lines(spark, folder, RUN_DATE).groupBy("file_name", "line_no").count()
+    assert got.where("count > 1").count() == 0
+
+
+def test_rerun_of_one_date_lists_each_file_once(spark, scratch, sf01):
+    close = fresh_close(spark, scratch, sf01)
+    dates = ["2025-07-15", "2025-07-16", "2025-07-17"]
+    first = sorted(r[:4] for r in close.run(dates).collect())
+    close.run(["2025-07-16"])
+    import datetime as dt
+    assert sorted(r[:4] for r in close.outputs([dt.date.fromisoformat(d) for d in dates]).collect()) == first
+
+
+def test_missed_feed_loaded_late(spark, scratch, sf01):
+    feed_dates = sorted(r[0] for r in feeds.bank_feed_accepted(spark, sf01).select("feed_date").distinct().collect())
+    missed, before, after = feed_dates[-3], feed_dates[-2], feed_dates[-1]
+    close = fresh_close(spark, scratch, sf01)
+    close.load_banks([before])
+    close.load_banks([missed])
+    close.load_banks([after])
+    ids = {}
+    for date in (missed, before, after):
+        for r in close.master(date).collect():
+            assert ids.setdefault(r["bank_id"], r["bank_name"]) == r["bank_name"]
+    names = {d: {r["bank_name"] for r in close.master(d).collect()} for d in (missed, before, after)}
+    assert names[missed] <= names[before] <= names[after]

@@ -57,9 +57,9 @@ def test_recording_appends_and_never_reuses_ids(spark, scratch, sf01):
 
 def test_feed_folder_reads_like_the_feed_table(spark, scratch, odd):
     lines = read_table(spark, odd, "bank_feed_lines")
-    sizes = [(r[0], r[1]) for r in lines.groupBy("file_name").count().collect()]
+    names = [r[0] for r in lines.select("file_name").distinct().collect()]
     landing = folder(scratch, "feeds")
-    write_lines(spark, lines, sizes, landing)
+    write_lines(spark, lines, names, landing)
     from_files = feed.read_feed_folder(spark, landing)
     assert sorted(from_files.collect()) == sorted(lines.select("file_name", "line_no", "line").collect())
 
