@@ -13,8 +13,9 @@ import traceback
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake.functions.dates import ntz_literal
+from remitlake.functions.dates import ntz_literal, whole_second
 from remitlake.functions.text import digits_of_tail
+from remitlake.operators.recording import RECORD_NOTIFICATION_REJECTS_SQL, RECORD_PAYMENT_REJECTS_SQL
 from remitlake.schemas import ERROR_LOG
 
 
@@ -40,6 +41,17 @@ def error_log_rows(failures: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.col("status").cast("string").alias("status"))
 
 
+def request_errors(rejects: DataFrame, module: str, code: int) -> DataFrame:
+    """Rejected requests as error log entries: the reason is the message, the time that of
+    the request; no program line failed. ``status`` takes its default."""
+    from remitlake.operators.validation import with_defaults
+    entries = rejects.select(
+        F.lit(module).alias("module_name"), "request_id", F.lit(code).cast("long").alias("error_no"),
+        whole_second("requested_at").alias("error_date"), F.col("reject_reason").alias("error_msg"),
+        F.lit(None).cast("string").alias("error_line_no"))
+    return with_defaults(entries, {"status": "A"})
+
+
 def backtrace_of(error: BaseException) -> str:
     """A backtrace whose tail names the line where ``error`` was raised."""
     frames = traceback.extract_tb(error.__traceback__)
@@ -65,3 +77,14 @@ def logged(spark: SparkSession, log_path: str, module: str, code: int):
 
 def read_error_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(ERROR_LOG).parquet(log_path)
+
+
+ERROR_LOG_SQL = f"""
+SELECT 'SP_CUST_PAYMENT_DTLS' AS module_name, request_id, -20455::BIGINT AS error_no,
+  date_trunc('second', requested_at) AS error_date, reject_reason AS error_msg,
+  NULL::VARCHAR AS error_line_no, 'A' AS status
+FROM ({RECORD_PAYMENT_REJECTS_SQL})
+UNION ALL
+SELECT 'SP_NOTIFICATIONS', request_id, -20300, date_trunc('second', requested_at), reject_reason, NULL, 'A'
+FROM ({RECORD_NOTIFICATION_REJECTS_SQL})
+"""

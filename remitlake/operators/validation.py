@@ -89,3 +89,52 @@ def with_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
     only when the column is omitted, never in place of an explicit null."""
     missing = {c: F.lit(v) for c, v in defaults.items() if c not in df.columns}
     return df.withColumns(missing) if missing else df
+
+
+def repeated(df: DataFrame, key: str) -> DataFrame:
+    """Rows whose non-null ``key`` is on two or more rows."""
+    keys = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return df.join(keys.select(key), key, "left_semi").select(*df.columns)
+
+
+def audit(tables: dict[str, DataFrame], path: str) -> DataFrame:
+    """constraint_name, table_name, checked_rows and violating_rows of the five declared
+    rules. The violating rows of each are written to ``path``/<rule>."""
+    accounts, notices, payments = (tables[name] for name in ("accounts", "notification_requests", "payments"))
+    rules = [
+        ("UK_CUST_ACCOUNT_NO", "accounts", repeated(accounts, "account_no")),
+        ("NN_ACCOUNT_NO", "notification_requests", null_violations(notices, ["account_no"]).drop("null_column")),
+        ("FK_ACCOUNT_NO", "notification_requests", orphans(notices, "account_no", accounts, "account_no")),
+        ("PK_TRAN_ID", "payments", repeated(payments, "tran_id").unionByName(payments.where("tran_id is null"))),
+        ("FK_TRAN_TYPE_ID", "payments", orphans(payments, "tran_type_id", tables["tran_types"], "type_id")),
+    ]
+    result = None
+    for rule, name, rows in rules:
+        rows.write.parquet(f"{path}/{rule}")
+        broken = rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/{rule}")
+        line = tables[name].agg(F.count(F.lit(1)).alias("checked_rows")).select(
+            F.lit(rule).alias("constraint_name"), F.lit(name).alias("table_name"), "checked_rows",
+            broken.select(F.count(F.lit(1))).scalar().alias("violating_rows"))
+        result = line if result is None else result.unionByName(line)
+    return result
+
+
+CONSTRAINT_AUDIT_SQL = """
+SELECT 'UK_CUST_ACCOUNT_NO' AS constraint_name, 'accounts' AS table_name, count(*)::BIGINT AS checked_rows,
+  count(*) FILTER (WHERE n > 1 AND account_no IS NOT NULL)::BIGINT AS violating_rows
+FROM (SELECT account_no, count(*) OVER (PARTITION BY account_no) AS n FROM accounts)
+UNION ALL
+SELECT 'NN_ACCOUNT_NO', 'notification_requests', count(*), count(*) FILTER (WHERE account_no IS NULL)
+FROM notification_requests
+UNION ALL
+SELECT 'FK_ACCOUNT_NO', 'notification_requests', count(*), count(*) FILTER (WHERE account_no IS NOT NULL
+  AND account_no NOT IN (SELECT account_no FROM accounts WHERE account_no IS NOT NULL))
+FROM notification_requests
+UNION ALL
+SELECT 'PK_TRAN_ID', 'payments', count(*), count(*) FILTER (WHERE n > 1 OR tran_id IS NULL)
+FROM (SELECT tran_id, count(*) OVER (PARTITION BY tran_id) AS n FROM payments)
+UNION ALL
+SELECT 'FK_TRAN_TYPE_ID', 'payments', count(*), count(*) FILTER (WHERE tran_type_id IS NOT NULL
+  AND tran_type_id NOT IN (SELECT type_id FROM tran_types WHERE type_id IS NOT NULL))
+FROM payments
+"""

@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
-from remitlake.operators import dedup, recording, validation
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from remitlake.operators import dedup, errors, recording, validation
+from remitlake.operators.errors import logged
+from remitlake.schemas import (
+    ERROR_CODE_LOAD, ERROR_CODE_PROCESS, MODULE_NOTIFICATIONS, MODULE_PAYMENTS, PAYMENT_COLUMNS)
+from remitlake.session import saved, shared_dir
+from remitlake.sources.payments_table import append_payments, read_payments
+from remitlake.sources.store import Store
 from remitlake.sources.tables import read_table
 
+PAYMENTS_TABLE, NOTIFICATIONS_TABLE = "payments", "notifications"
+
 
 def _checked_payments(spark: SparkSession, folder: str, strict: bool) -> DataFrame:
     return recording.checked_payment_requests(read_table(spark, folder, "payment_requests"),
@@ -14,10 +25,34 @@ def _checked_payments(spark: SparkSession, folder: str, strict: bool) -> DataFra
                                               strict=strict)
 
 
-def record_payments(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    """Payment requests recorded as payments, ids continuing from the stored maximum."""
-    first = recording.next_tran_id(read_table(spark, folder, "payments"))
-    return recording.recorded_payments(_checked_payments(spark, folder, strict), first)
+def _new_root(spark: SparkSession) -> str:
+    return f"{shared_dir(spark)}/remitlake-recording-{uuid.uuid4().hex[:12]}"
+
+
+def record_payments(spark: SparkSession, folder: str, strict: bool = False, root: str | None = None,
+                    request_set: str = "all") -> DataFrame:
+    """Record the request table as stored payments and return the rows stored.
+
+    Accepted requests are stored by day and bank group, with ids above the largest one in
+    the source payments and in all other request sets under ``root`` (by default a new folder
+    in the shared one); rejects are stored beside them with their reason. Both are published
+    by one commit, so a run stopped between the writes leaves nothing, and recording the
+    same ``request_set`` again replaces it. A failure is logged as SP_CUST_PAYMENT_DTLS
+    under ``root`` and raised.
+    """
+    store = Store(spark, root or _new_root(spark))
+    with logged(spark, f"{store.root}/error_log", MODULE_PAYMENTS, ERROR_CODE_LOAD):
+        attempt = store.new_attempt(PAYMENTS_TABLE, f"requests={request_set}")
+        taken = read_table(spark, folder, "payments").select("tran_id")
+        for unit, path in store.committed(PAYMENTS_TABLE).items():
+            if unit != request_set:
+                taken = taken.union(read_payments(spark, f"{path}/accepted").select("tran_id"))
+        # checked once, then numbered from what was written
+        checked = saved(_checked_payments(spark, folder, strict))
+        append_payments(recording.recorded_payments(checked, recording.next_tran_id(taken)), f"{attempt}/accepted")
+        recording.payment_rejects(checked).write.parquet(f"{attempt}/rejects")
+        store.commit(PAYMENTS_TABLE, request_set, attempt)
+    return read_payments(spark, f"{attempt}/accepted").select(*PAYMENT_COLUMNS)
 
 
 def record_payments_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,9 +74,27 @@ def _checked_notifications(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "notification_requests"), read_table(spark, folder, "accounts"))
 
 
-def record_notifications(spark: SparkSession, folder: str) -> DataFrame:
-    """Notification requests recorded with contacts filled from the accounts."""
-    return recording.recorded_notifications(_checked_notifications(spark, folder))
+def record_notifications(spark: SparkSession, folder: str, root: str | None = None,
+                         request_set: str = "all") -> DataFrame:
+    """Record the notification requests, contacts filled from the accounts, by day.
+
+    Stored, quarantined, published and replaced as :func:`record_payments` does; ids follow
+    the largest one of the other request sets. A failure is logged as SP_NOTIFICATIONS.
+    """
+    store = Store(spark, root or _new_root(spark))
+    with logged(spark, f"{store.root}/error_log", MODULE_NOTIFICATIONS, ERROR_CODE_PROCESS):
+        attempt = store.new_attempt(NOTIFICATIONS_TABLE, f"requests={request_set}")
+        others = [f"{path}/accepted" for unit, path in store.committed(NOTIFICATIONS_TABLE).items() if unit != request_set]
+        first = F.lit(1)
+        if others:
+            first = spark.read.parquet(*others).select(F.max("not_id")).scalar() + F.lit(1)
+        checked = saved(_checked_notifications(spark, folder))
+        accepted = recording.recorded_notifications(checked, F.coalesce(first, F.lit(1)))
+        (accepted.withColumn("not_day", F.to_date("not_date")).repartitionByRange("not_day", "not_id")
+         .write.partitionBy("not_day").parquet(f"{attempt}/accepted"))
+        recording.notification_rejects(checked).write.parquet(f"{attempt}/rejects")
+        store.commit(NOTIFICATIONS_TABLE, request_set, attempt)
+    return spark.read.schema(accepted.schema).parquet(f"{attempt}/accepted").select(*accepted.columns)
 
 
 def record_notification_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +102,9 @@ def record_notification_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def notification_contact_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return recording.notification_contact_gaps(record_notifications(spark, folder))
+    """Counted before numbering, as ids play no part."""
+    return recording.notification_contact_gaps(
+        recording.conformed_notifications(_checked_notifications(spark, folder)))
 
 
 def account_no_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,54 +137,21 @@ def generate_requests(spark: SparkSession, folder: str, n: int = GENERATED_ROWS,
                 n=n, seed=seed, as_of=dt.datetime.fromisoformat(as_of))
 
 
-def record_payments_into(spark: SparkSession, folder: str, payments_path: str,
-                         quarantine_path: str, error_log_path: str,
-                         strict: bool = False) -> DataFrame:
-    """Record the request table into the stored payment table.
+def error_log(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """One error log entry per request that cannot be recorded, appended to the error log
+    table under ``root`` (by default a new folder in the shared one)."""
+    path = f"{root or _new_root(spark)}/request_errors"
+    payments = errors.request_errors(record_payment_rejects(spark, folder), MODULE_PAYMENTS, ERROR_CODE_LOAD)
+    notices = errors.request_errors(record_notification_rejects(spark, folder), MODULE_NOTIFICATIONS, ERROR_CODE_PROCESS)
+    entries = payments.unionByName(notices)
+    entries.write.mode("append").parquet(path)
+    return spark.read.schema(entries.schema).parquet(path)
 
-    Accepted requests are appended at ``payments_path`` (by day and bank group) with
-    ids continuing from the largest id in the source payments and in what has been
-    appended there before, never reusing one; rejects go to ``quarantine_path`` with
-    their reason.  A failure is logged as SP_CUST_PAYMENT_DTLS and raised.  Returns
-    the rows appended.
-    """
-    from remitlake.operators.errors import logged
-    from remitlake.schemas import ERROR_CODE_LOAD, MODULE_PAYMENTS
-    from remitlake.sources import files
-    from remitlake.sources.payments_table import append_payments, read_payments
-
-    with logged(spark, error_log_path, MODULE_PAYMENTS, ERROR_CODE_LOAD):
-        stored = read_table(spark, folder, "payments").select("tran_id")
-        if files.exists(spark, payments_path):
-            stored = stored.unionByName(read_payments(spark, payments_path).select("tran_id"))
-        checked = _checked_payments(spark, folder, strict).persist()
-        accepted = recording.recorded_payments(checked, recording.next_tran_id(stored)).persist()
-        append_payments(accepted, payments_path)
-        recording.payment_rejects(checked).write.mode("append").parquet(quarantine_path)
-        checked.unpersist()
-        return accepted
-
-
-def record_notifications_into(spark: SparkSession, folder: str, notifications_path: str,
-                              quarantine_path: str, error_log_path: str) -> DataFrame:
-    """Record the notification requests into the stored notification table (by day),
-    ids continuing from the largest stored ``not_id``; rejects are quarantined with
-    their reason; a failure is logged as SP_NOTIFICATIONS and raised."""
-    from pyspark.sql import functions as F
-
-    from remitlake.operators.errors import logged
-    from remitlake.schemas import ERROR_CODE_PROCESS, MODULE_NOTIFICATIONS
-    from remitlake.sources import files
-
-    with logged(spark, error_log_path, MODULE_NOTIFICATIONS, ERROR_CODE_PROCESS):
-        first = F.lit(1)
-        if files.exists(spark, notifications_path):
-            stored = spark.read.parquet(notifications_path)
-            first = F.coalesce(stored.select(F.max("not_id")).scalar(), F.lit(0)) + F.lit(1)
-        checked = _checked_notifications(spark, folder).persist()
-        accepted = recording.recorded_notifications(checked, first).persist()
-        (accepted.withColumn("not_day", F.to_date("not_date"))
-         .write.mode("append").partitionBy("not_day").parquet(notifications_path))
-        recording.notification_rejects(checked).write.mode("append").parquet(quarantine_path)
-        checked.unpersist()
-        return accepted
+
+def constraint_audit(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """How many stored rows break each declared key, not-null and foreign-key rule.
+
+    The violating rows are stored under ``root``, one table per rule."""
+    tables = {name: read_table(spark, folder, name)
+              for name in ("accounts", "notification_requests", "payments", "tran_types")}
+    return validation.audit(tables, f"{root or _new_root(spark)}/violations")

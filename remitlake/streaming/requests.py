@@ -27,16 +27,17 @@ PAYMENTS_TABLE = "recorded_payments"
 NOTIFICATIONS_TABLE = "recorded_notifications"
 
 
-def _record(store: Store, table: str, record):
+def _record(store: Store, table: str, check, accept, reject):
     def handle(batch: DataFrame, batch_id: int) -> None:
         unit = f"batch={batch_id:012d}"
         if unit in store.committed(table):
             return
-        accepted, rejects = record(batch)
+        checked = check(batch).persist()
         path = store.new_attempt(table, unit)
-        accepted.write.mode("errorifexists").parquet(f"{path}/accepted")
-        rejects.write.mode("errorifexists").parquet(f"{path}/rejects")
+        accept(checked).write.mode("errorifexists").parquet(f"{path}/accepted")
+        reject(checked).write.mode("errorifexists").parquet(f"{path}/rejects")
         store.commit(table, unit, path)
+        checked.unpersist()
     return handle
 
 
@@ -45,13 +46,12 @@ def start_record_payments(requests: DataFrame, tran_types: DataFrame, store: Sto
                           trigger: dict | None = None) -> StreamingQuery:
     """Record payment requests continuously."""
 
-    def record(batch: DataFrame):
-        checked = recording.checked_payment_requests(batch, tran_types, strict=strict).persist()
-        return recording.conformed_payments(checked), recording.payment_rejects(checked)
+    def check(batch: DataFrame) -> DataFrame:
+        return recording.checked_payment_requests(batch, tran_types, strict=strict)
 
     return (requests.dropDuplicates(["request_id"]).writeStream
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(_record(store, PAYMENTS_TABLE, record))
+            .foreachBatch(_record(store, PAYMENTS_TABLE, check, recording.conformed_payments, recording.payment_rejects))
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
@@ -59,13 +59,13 @@ def start_record_notifications(requests: DataFrame, accounts: DataFrame, store:
                                checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Record notification requests continuously, contacts filled from accounts."""
 
-    def record(batch: DataFrame):
-        checked = recording.checked_notification_requests(batch, accounts).persist()
-        return recording.conformed_notifications(checked), recording.notification_rejects(checked)
+    def check(batch: DataFrame) -> DataFrame:
+        return recording.checked_notification_requests(batch, accounts)
 
     return (requests.dropDuplicates(["request_id"]).writeStream
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(_record(store, NOTIFICATIONS_TABLE, record))
+            .foreachBatch(_record(store, NOTIFICATIONS_TABLE, check, recording.conformed_notifications,
+                                  recording.notification_rejects))
             .trigger(**(trigger or {"availableNow": True})).start())
 
 

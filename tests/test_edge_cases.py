@@ -213,3 +213,22 @@ def test_defaults_apply_only_to_missing_columns(spark):
     assert row["status"] == "A" and row["error_line_no"] == "7"
     explicit = failures.withColumn("status", F.lit(None).cast("string"))
     assert error_log_rows(explicit, dt.datetime(2025, 7, 16)).first()["status"] is None
+
+
+def test_whole_second_in_any_time_zone(spark):
+    from remitlake.functions.dates import whole_second
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("SELECT timestamp_ntz '2025-03-09 02:30:15.987654' t, timestamp_ntz '1960-01-01 00:00:00.5' u").select(
+            whole_second("t").cast("string"), whole_second("u").cast("string")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row[:] == ("2025-03-09 02:30:15", "1960-01-01 00:00:00")
+
+
+def test_phone_with_stray_carriage_return_is_rejected(spark):
+    from remitlake.sources import feed
+    lines = spark.createDataFrame([("NEW_BANK_DTLS_01_07_2025.CSV", i, line) for i, line in enumerate(
+        ["header", "B,street,2001\r,2,a,b,A", "C,street,2001,2,a,b,A"], 1)], "file_name string, line_no long, line string")
+    assert [r["bank_name"] for r in feed.accepted_lines(feed.checked_records(lines)).collect()] == ["C"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from remitlake.operators import dedup, recording, validation
+from remitlake.operators import dedup, errors, recording, validation
 from remitlake.plans import recording as jobs
 from tests.oracle import assert_matches_sql
 
@@ -20,6 +20,8 @@ CASES = [
     (jobs.payment_type_orphans, validation.PAYMENT_TYPE_ORPHANS_SQL),
     (jobs.tran_type_name_duplicates, validation.TRAN_TYPE_NAME_DUPLICATES_SQL),
     (jobs.payment_length_violations, validation.PAYMENT_LENGTH_VIOLATIONS_SQL),
+    (jobs.error_log, errors.ERROR_LOG_SQL),
+    (jobs.constraint_audit, validation.CONSTRAINT_AUDIT_SQL),
 ]
 
 

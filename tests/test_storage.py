@@ -7,13 +7,17 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
+from remitlake.operators import recording
+from remitlake.operators.errors import JobFailed, read_error_log
 from remitlake.operators.reports import write_lines
 from remitlake.operators.validation import null_violations
 from remitlake.plans import recording as jobs
 from remitlake.sources import feed
 from remitlake.sources.payments_table import append_payments, read_payments
+from remitlake.sources.store import Store
 from remitlake.sources.tables import read_table
 
 
@@ -38,20 +42,31 @@ def test_day_and_group_filters_prune(spark, scratch, sf01):
     assert one.count() == expected.count()
 
 
-def test_recording_appends_and_never_reuses_ids(spark, scratch, sf01):
-    payments, quarantine, log = (folder(scratch, n) for n in ("p", "q", "log"))
-    first = jobs.record_payments_into(spark, sf01, payments, quarantine, log).collect()
-    second = jobs.record_payments_into(spark, sf01, payments, quarantine, log).collect()
-    ids = [r["tran_id"] for r in first] + [r["tran_id"] for r in second]
-    assert len(ids) == len(set(ids))
+def test_recording_stores_each_request_set_once(spark, scratch, sf01, monkeypatch):
+    root = folder(scratch, "recorded")
+    real = recording.payment_rejects
+
+    def stop(checked):
+        raise OSError("stopped between the two writes\nmade up for this test " + "x" * 600)
+
+    monkeypatch.setattr(recording, "payment_rejects", stop)
+    with pytest.raises(JobFailed):
+        jobs.record_payments(spark, sf01, root=root)
+    logged = read_error_log(spark, f"{root}/error_log").collect()
+    assert [r["module_name"] for r in logged] == ["SP_CUST_PAYMENT_DTLS"] and logged[0]["error_msg"].endswith("x" * 600)
+    monkeypatch.setattr(recording, "payment_rejects", real)
+    first = jobs.record_payments(spark, sf01, root=root)
+    again = jobs.record_payments(spark, sf01, root=root)
+    assert sorted(first.collect(), key=str) == sorted(again.collect(), key=str)
     top = read_table(spark, sf01, "payments").agg(F.max("tran_id")).first()[0]
-    assert min(r["tran_id"] for r in second) == max(r["tran_id"] for r in first) + 1
-    assert min(r["tran_id"] for r in first) == top + 1
-    assert read_payments(spark, payments).count() == 2 * len(first)
-    assert spark.read.parquet(quarantine).count() == \
-        2 * jobs.record_payment_rejects(spark, sf01).count()
-    notes, nq = folder(scratch, "n"), folder(scratch, "nq")
-    recorded = jobs.record_notifications_into(spark, sf01, notes, nq, log).collect()
+    n = first.count()
+    assert first.agg(F.min("tran_id"), F.max("tran_id")).first()[:] == (top + 1, top + n)
+    other = jobs.record_payments(spark, sf01, root=root, request_set="next day")
+    assert other.agg(F.min("tran_id")).first()[0] == top + n + 1
+    units = Store(spark, root).committed("payments")
+    assert sorted(units) == ["all", "next day"]
+    assert spark.read.parquet(f"{units['all']}/rejects").count() == jobs.record_payment_rejects(spark, sf01).count()
+    recorded = jobs.record_notifications(spark, sf01, root=root).collect()
     assert sorted(r["not_id"] for r in recorded) == list(range(1, len(recorded) + 1))
 
 
