@@ -187,12 +187,14 @@ def _star(entries: DataFrame) -> DataFrame:
             .select(F.col("doc_id").alias("a"), hub["doc_id"].alias("b")))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
+    pairs = saved(pairs)
+    sets = saved(_sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
     a, b = (sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab")
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(a, "a").join(b, "b")
-            .where(100 * common >= 80 * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
+    return saved(pairs.join(a, "a").join(b, "b")
+                 .where(100 * common >= 80 * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -214,7 +216,7 @@ def across_groups(index: DataFrame, groups: DataFrame) -> DataFrame:
                .select("kind", "classes", "entry", "doc_id", "size", "rest", F.coalesce("component", "doc_id").alias("group")))
     mixed = (grouped.groupBy("kind", "entry").agg(F.min("group").alias("low"), F.max("group").alias("high"))
              .where("low != high").select("kind", "entry"))
-    rows = grouped.join(mixed, ["kind", "entry"])
+    rows = saved(grouped.join(mixed, ["kind", "entry"]))
     # at most this many frequent shingles are in one of two linked texts only, and the pair
     # counts under the first number of classes that is twice as high; one of the two texts
     # has its half of them
@@ -246,14 +248,11 @@ def link_groups(docs: DataFrame) -> DataFrame:
     equal = (entries.where(f"kind = {WHOLE}").select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"))
              .union(whole.select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"))).where("a != b"))
     index = saved(entries.where(f"kind != {WHOLE}").join(equal.select(F.col("a").alias("doc_id")), "doc_id", "left_anti"))
-    sets = saved(_sets_of(known.dropDuplicates(["doc_id"]), index.select("doc_id").distinct()))
+    single = known.dropDuplicates(["doc_id"])
 
     salted = _with_hub(index.where(f"kind = {COMBINED} and doc_id = hub.doc_id").drop("hub", "followed"), "entry")
-    tried = saved(_star(index).union(_star(salted)).distinct())
-    links = saved(_verified(tried, sets).union(equal))
-    groups = connected_components(links)
-
-    links = links.union(_verified(across_groups(index, groups), sets))
+    links = _verified(_star(index).union(_star(salted)).distinct(), single).union(equal)
+    links = links.union(_verified(across_groups(index, connected_components(links)), single))
     groups = connected_components(links)
 
     sizes = entries.where(f"kind = {WHOLE}").select("doc_id", "size").distinct()
