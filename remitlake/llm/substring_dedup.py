@@ -170,7 +170,9 @@ def _across_shards(crowded: DataFrame) -> DataFrame:
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """doc_id and the first and last start (in bytes) of runs of repeated strings; runs may touch."""
-    found = saved(_all_passages(docs).join(_repeated_anchors(docs), "anchor"))
+    # saved first, so that the join shuffles both sides and a frequent anchor is split
+    anchors = saved(_repeated_anchors(docs))
+    found = saved(_all_passages(docs).join(anchors, "anchor"))
     kinds = saved(found.groupBy("anchor", "digest").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "low", "high")).alias("one")))
     throughout = (found.join(kinds.where("n > 1").select("anchor", "digest"), ["anchor", "digest"])
