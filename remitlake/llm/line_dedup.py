@@ -51,9 +51,10 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
               .select("doc_id", F.posexplode(line_chunks(F.col("text"))).alias("place", "chunk"))
               .where(F.col("chunk").rlike(r"\S[\s\S]*\n|\n\s*\S"))
               .withColumn("hash", F.xxhash64("chunk", F.length("chunk"))))
-    repeated = (chunks.groupBy("hash")
-                .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max(F.struct("doc_id", "place")).alias("last"))
-                .where("first != last").select("hash", "first"))
+    # saved first, so that the join shuffles both sides and a frequent chunk is split
+    repeated = saved(chunks.groupBy("hash")
+                     .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max(F.struct("doc_id", "place")).alias("last"))
+                     .where("first != last").select("hash", "first"))
     found = saved(chunks.join(repeated, "hash"))
     is_first = F.struct("doc_id", "place").eqNullSafe(F.col("first"))
     kept = found.where(is_first).select("hash", F.col("chunk").alias("kept_chunk")).distinct()
