@@ -95,11 +95,13 @@ LEFT JOIN rej r USING (file_name)
 
 def bank_master_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of the bank master: one per feed file date, each the master after
-    applying the feed files up to that date in order, computed in one set-based job."""
+    applying the feed files up to that date in order, computed in one set-based job.
+    A file whose lines were all rejected gives a version too, equal to the one before."""
     from remitlake.operators.upsert import master_versions
     accepted = bank_feed_accepted(spark, folder)
-    dates = sorted(r[0] for r in accepted.select("feed_date").distinct().collect()
-                   if r[0] is not None)
+    file_dates = read_table(spark, folder, "bank_feed_lines").select(
+        feed.file_date(F.col("file_name")).alias("feed_date")).distinct()
+    dates = sorted(r[0] for r in file_dates.collect() if r[0] is not None)
     banks = read_table(spark, folder, "banks")
     if not dates:
         return banks.where(F.lit(False)).select(
