@@ -9,6 +9,9 @@ frequent shingles are dealt into more than D classes, and the combination of all
 each class is indexed: some class is the same in both texts. As D depends on both texts,
 this is done for 2, 4, 8... classes, and a pair counts where the number suits its D.
 
+Texts that share a mere passage have too few common entries in their prefixes to link, and
+drop out by that count.
+
 Texts that meet under an index entry are compared with one of them, the hub, which has the
 most shingles that others have. Groups of copies thus need as many comparisons as members.
 Only where an entry still joins texts of different groups afterwards are those compared with
@@ -138,13 +141,14 @@ def index_entries(column: pa.Array, classes: np.ndarray) -> dict[str, np.ndarray
     whole = np.flatnonzero(sizes)
     single = np.flatnonzero((rank == 0) & (place < prefix[text]) & (sizes[text] > 3))
     parts = [(WHOLE, 0, digest[whole], whole, sizes[whole]),
-             (SINGLE, 0, hashes[single], text[single], sizes[text[single]] - place[single])]
+             # 1 marks texts whose whole prefix is rare, so that all of it is indexed
+             (SINGLE, (prefix <= sizes - frequent).astype(np.int64)[text[single]], hashes[single], text[single], sizes[text[single]] - place[single])]
     common = (rank > 0) & ((sizes > 3) & (5 * frequent >= 4 * sizes))[text]
     parts += [(COMBINED, count, entry, owner, frequent[owner])
               for count, entry, owner in combined_entries(hashes[common], text[common], sizes)]
     lengths = [len(part[2]) for part in parts]
     return {"kind": np.repeat([part[0] for part in parts], lengths), "sizes": sizes,
-            "classes": np.repeat([part[1] for part in parts], lengths),
+            "classes": np.concatenate([np.broadcast_to(part[1], n) for part, n in zip(parts, lengths)]),
             "entry": np.concatenate([part[2] for part in parts]).astype(np.int64),
             "text": np.concatenate([part[3] for part in parts]),
             "rest": np.concatenate([part[4] for part in parts])}
@@ -167,24 +171,41 @@ def build_index(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, ENTRIES)
 
 
-def _may_link(rest_a: Column, size_a: Column, rest_b: Column, size_b: Column) -> Column:
-    return 9 * F.least(rest_a, rest_b) >= 4 * (size_a + size_b)
-
-
 def _with_hub(entries: DataFrame, *key: str) -> DataFrame:
-    """Add hub (doc_id, size, rest), the first row of each key, and whether a row follows."""
+    """Add hub (doc_id, size, rest, classes), the first row of each key, and whether a row follows."""
     window = Window.partitionBy(*key).orderBy(F.desc(9 * F.col("rest") - 8 * F.col("size")), "doc_id")
-    return (entries.withColumn("hub", F.first(F.struct("doc_id", "size", "rest")).over(
+    return (entries.withColumn("hub", F.first(F.struct("doc_id", "size", "rest", "classes")).over(
                 window.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("followed", F.lead("doc_id").over(window).isNotNull()))
 
 
+def _met(kind: Column, a: tuple[Column, ...], b: tuple[Column, ...]) -> list[Column]:
+    """Columns for two texts (doc_id, size, rest, classes) that meet under an entry."""
+    return [F.least(a[0], b[0]).alias("a"), F.greatest(a[0], b[0]).alias("b"), (kind == SINGLE).alias("is_single"),
+            (9 * F.least(a[2], b[2]) >= 4 * (a[1] + b[1])).alias("may_link"),
+            ((a[3] == 1) & (b[3] == 1)).alias("all_counted"),
+            (a[1] + b[1]).alias("total"), F.greatest(a[1], b[1]).alias("larger")]
+
+
+def _promising(met: DataFrame) -> DataFrame:
+    """Pairs a, b that can be similar enough, from the entries under which they meet.
+
+    Beyond its prefix a text has less than 4/5 of its shingles; the rest of what linked texts
+    share must be common entries.
+    """
+    counted = 9 * (F.count_if("is_single") + F.ceil(4 * F.max("larger") / 5) - 1) >= 4 * F.max("total")
+    few = F.bool_or(F.col("is_single") & F.col("all_counted")) & ~counted
+    return (met.groupBy("a", "b").agg(
+        F.bool_or(~F.col("is_single") & F.col("may_link")).alias("combined"),
+        (F.bool_or(F.col("is_single") & F.col("may_link")) & ~few).alias("single"))
+        .where("combined or single").select("a", "b"))
+
+
 def _star(entries: DataFrame) -> DataFrame:
-    """Pairs a, b of each text with the hub of its entry, where they may link."""
-    hub = F.col("hub")
-    return (entries.where((F.col("doc_id") != hub["doc_id"])
-                          & _may_link(F.col("rest"), F.col("size"), hub["rest"], hub["size"]))
-            .select(F.col("doc_id").alias("a"), hub["doc_id"].alias("b")))
+    """Each text and the hub of its entry."""
+    names = ("doc_id", "size", "rest", "classes")
+    return entries.where(F.col("doc_id") != F.col("hub.doc_id")).select(
+        *_met(F.col("kind"), tuple(F.col(n) for n in names), tuple(F.col(f"hub.{n}") for n in names)))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -223,11 +244,14 @@ def across_groups(index: DataFrame, groups: DataFrame) -> DataFrame:
     differing = "a.rest + b.rest - 2 * ceil(4 * (a.size + b.size) / 9) + 1"
     suits = F.expr(f"a.kind = {SINGLE} or 2 * ({differing}) <= a.classes and 4 * ({differing}) > a.classes")
     half = F.expr(f"kind = {SINGLE} or 8 * (9 * rest - 8 * size) > 9 * (classes - 4)")
+    # of single entries all are counted, so each pair comes once, from its smaller id
+    once = F.expr(f"a.kind != {SINGLE} or a.doc_id < b.doc_id")
     a, b = rows.where(half).alias("a"), rows.alias("b")
     same_entry = (F.col("a.kind") == F.col("b.kind")) & (F.col("a.entry") == F.col("b.entry"))
-    may_link = _may_link(F.col("a.rest"), F.col("a.size"), F.col("b.rest"), F.col("b.size"))
-    return (a.join(b, same_entry & (F.col("a.group") != F.col("b.group")) & may_link & suits)
-            .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct())
+    names = ("doc_id", "size", "rest", "classes")
+    met = a.join(b, same_entry & (F.col("a.group") != F.col("b.group")) & once & suits).select(
+        *_met(F.col("a.kind"), tuple(F.col(f"a.{n}") for n in names), tuple(F.col(f"b.{n}") for n in names)))
+    return _promising(met)
 
 
 def link_groups(docs: DataFrame) -> DataFrame:
@@ -251,7 +275,7 @@ def link_groups(docs: DataFrame) -> DataFrame:
     single = known.dropDuplicates(["doc_id"])
 
     salted = _with_hub(index.where(f"kind = {COMBINED} and doc_id = hub.doc_id").drop("hub", "followed"), "entry")
-    links = _verified(_star(index).union(_star(salted)).distinct(), single).union(equal)
+    links = _verified(_promising(_star(index).union(_star(salted))), single).union(equal)
     links = links.union(_verified(across_groups(index, connected_components(links)), single))
     groups = connected_components(links)
 
