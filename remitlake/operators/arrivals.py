@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from remitlake.operators.dedup import distinct_copies
 from remitlake.operators.numbering import DEFAULT_BUCKET_WIDTH
 from remitlake.operators.routing import is_routed_status
+from remitlake.session import saved
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
@@ -37,8 +38,9 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: s
 def late_arrivals(payments: DataFrame) -> DataFrame:
     """Each payment recorded after a payment of a later day: its day, the latest day
     recorded before it, and by how many days it is late."""
-    days = distinct_copies(payments, ["tran_id", "tran_date"]).select(
-        "tran_id", F.to_date("tran_date").alias("tran_day"))
+    # read twice below, so deduplicated and written once
+    days = saved(distinct_copies(payments, ["tran_id", "tran_date"]).select(
+        "tran_id", F.to_date("tran_date").alias("tran_day")))
     with_latest = running_max_before(days, "tran_id", "tran_day", "latest_day_before")
     return (with_latest.where(F.col("tran_day") < F.col("latest_day_before"))
             .select("tran_id", "tran_day", "latest_day_before",

@@ -34,7 +34,7 @@ from remitlake.operators.upsert import master_versions
 from remitlake.schemas import (
     DETAIL_HEADER, ERROR_CODE_LOAD, ERROR_CODE_PROCESS, MODULE_BANK_LOAD, MODULE_DETAILS,
     MODULE_SPLIT, MODULE_TOTALS, PAYMENT_COLUMNS, PAYMENTS, ROUTED_STATUSES, TOTALS_HEADER)
-from remitlake.session import shared_dir
+from remitlake.session import saved, shared_dir
 from remitlake.sources import feed, files
 from remitlake.sources.store import Store
 from remitlake.sources.tables import read_table
@@ -346,7 +346,7 @@ def daily_close_figures(spark: SparkSession, folder: str,
     from remitlake.plans import feeds as feed_jobs
     from remitlake.plans import payments as payment_jobs
 
-    routed = payment_jobs.split_by_status(spark, folder, run_date)
+    routed = saved(payment_jobs.split_by_status(spark, folder, run_date))
 
     def count_if(cond):
         return F.count(F.when(cond, F.lit(1)))

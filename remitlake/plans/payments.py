@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from remitlake.functions.dates import DateLike
 from remitlake.operators import dedup, estimates, reports, routing, totals
+from remitlake.session import saved
 from remitlake.sources.tables import read_table
 
 DEFAULT_RUN_DATE = "2025-07-16"
@@ -83,7 +84,7 @@ def bank_detail_reports(spark: SparkSession, folder: str,
 def bank_detail_lines(spark: SparkSession, folder: str,
                       run_date: DateLike = DEFAULT_RUN_DATE) -> DataFrame:
     """The exact lines of every detail file for the run date."""
-    return reports.bank_detail_lines(split_by_status(spark, folder, run_date), run_date)
+    return reports.bank_detail_lines(saved(split_by_status(spark, folder, run_date)), run_date)
 
 
 def daily_bank_totals_all_days(spark: SparkSession, folder: str) -> DataFrame:
