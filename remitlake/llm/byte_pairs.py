@@ -23,6 +23,7 @@ from remitlake.llm.word_ids import WordIds
 from remitlake.sources.tables import read_table
 
 LONG_WORD = 1000
+CACHED_WORDS = 500_000
 MEMORY_LIMIT = "200MB"
 
 # place numbers the bytes of all words; a pair's key puts its rank before its place
@@ -80,7 +81,7 @@ class Encoder:
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.whole = tiktoken.Encoding("bytes", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.of_byte = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
-        self.words = WordIds(self.encode)
+        self.words = WordIds(self.encode, CACHED_WORDS)
         pairs = np.fromiter((
             part for token, rank in ranks.items() for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks

@@ -28,6 +28,7 @@ from remitlake.sources.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 MAX_LENGTH = 4096
+CACHED_WORDS = 1_000_000
 PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint")
 
 
@@ -45,7 +46,7 @@ def word_ids(path: str) -> WordIds:
         return (np.fromiter((i for ids in found for i in ids), np.uint32),
                 np.fromiter(map(len, found), np.int64, len(found)))
 
-    return WordIds(encode)
+    return WordIds(encode, CACHED_WORDS)
 
 
 def encode_documents(texts: pa.Array, vocabulary: WordIds) -> tuple[np.ndarray, np.ndarray]:

@@ -7,17 +7,15 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-CACHED_WORDS = 500_000
-
 
 class WordIds:
-    """Remembers the ids of up to CACHED_WORDS words from batch to batch, then starts anew.
+    """Remembers the ids of up to ``most`` words from batch to batch, then starts anew.
 
     encode takes a list of words and gives all their ids in one array, and how many each has.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int):
+        self.encode, self.most = encode, most
         self._forget()
 
     def _forget(self) -> None:
@@ -28,7 +26,7 @@ class WordIds:
         """The ids of all words in order, and how many each word has."""
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.places) + len(distinct) > CACHED_WORDS:
+        if len(self.places) + len(distinct) > self.most:
             self._forget()
         if new := [word for word in distinct if word not in self.places]:
             ids, lengths = self.encode(new)
