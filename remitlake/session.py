@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from remitlake.sources import files
+
 # Settings every remitlake job relies on.  Session time zone is pinned to UTC so
 # that timestamp_ntz columns never shift; AQE coalesces small shuffles and splits
 # skewed join partitions at run time.
@@ -77,4 +79,11 @@ def saved(df: DataFrame) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(REMOVE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.saved_path = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the folder that :func:`saved` made for this table, once nothing reads it."""
+    files.remove(table.sparkSession, table.saved_path)

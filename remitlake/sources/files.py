@@ -43,6 +43,12 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     fs.mkdirs(p)
