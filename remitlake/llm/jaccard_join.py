@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from remitlake.llm.components import connected_components
 from remitlake.llm.text_arrays import (
     LOWER, Texts, as_texts, find_words, hash_shingles, hash_spans, mix, sliced)
-from remitlake.session import saved
+from remitlake.session import discard, saved
 from remitlake.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -214,8 +214,11 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     sets = saved(_sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
     a, b = (sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab")
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return saved(pairs.join(a, "a").join(b, "b")
-                 .where(100 * common >= 80 * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
+    links = saved(pairs.join(a, "a").join(b, "b")
+                  .where(100 * common >= 80 * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
+    discard(sets)
+    discard(pairs)
+    return links
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
