@@ -1,10 +1,13 @@
 """Remove passages of several lines that other documents hold too.
 
-A text is cut into chunks of lines at places its content chooses: a rolling hash over the
-hashes of two neighbouring lines has a local minimum there. A chunk has at least two lines
-(but for the ends of a text), and lines added before or after a passage move no cut
-inside it. Chunks found more than once anywhere are compared byte by byte with their first
-occurrence, by document and place, which alone stays.
+Two kinds of parts of a text are looked up among the parts of all texts: every pair of
+neighbouring lines, and chunks of lines cut at places that the content chooses, where a
+rolling hash over the hashes of two neighbouring lines has a local minimum. A passage found
+elsewhere is a run of repeated pairs, so it goes from its first line to its last, whatever
+stands around it. Parts with equal hashes are compared byte by byte. The first
+occurrence, by document and place, stays.
+
+A run of blank lines counts as one line, so every part has a visible character.
 """
 
 from __future__ import annotations
@@ -12,60 +15,97 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake.session import saved
+from remitlake.session import discard, saved
 from remitlake.sources.tables import read_table
 
 
+def _lines(text: Column) -> Column:
+    """The lines of a text, split where the line before or after has a visible character."""
+    return F.split(text, r"\n(?:(?<=\S\n)|(?=[^\S\n]*\S))", -1)
+
+
+def _cuts(hashes: Column) -> Column:
+    """Where the chunks of lines with these hashes start, and the number of lines."""
+    def at(i: Column) -> Column:
+        return F.xxhash64(F.get(hashes, i), F.get(hashes, i + 1))
+
+    inner = F.when(F.size(hashes) > 3, F.sequence(F.lit(2), F.size(hashes) - 2)).otherwise(
+        F.array().cast("array<int>"))
+    found = F.filter(inner, lambda i: (at(i) < at(i - 1)) & (at(i) <= at(i + 1)))
+    return F.concat(F.array(F.lit(0)), found, F.array(F.size(hashes)))
+
+
+def _with(value: Column, use) -> Column:
+    """The array use(value), with value computed once."""
+    return F.flatten(F.transform(F.array(value), use))
+
+
+def _hashes(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.xxhash64(line))
+
+
 def line_chunks(text: Column) -> Column:
     """The chunks of a text in order; joined with line breaks they give the text again."""
-    lines = F.split(text, "\n", -1)
+    return _with(_lines(text), lambda lines: _with(_with(_hashes(lines), _cuts), lambda cuts: F.transform(
+        F.slice(cuts, 1, F.size(cuts) - 1),
+        lambda start, k: F.array_join(F.slice(lines, start + 1, F.get(cuts, k + 1) - start), "\n"))))
 
-    def at(hashes: Column, i: Column) -> Column:
-        return F.xxhash64(F.get(hashes, i), F.get(hashes, i + 1))
 
-    def cuts(hashes: Column) -> Column:
-        inner = F.when(F.size(hashes) > 3, F.sequence(F.lit(2), F.size(hashes) - 2)).otherwise(
-            F.array().cast("array<int>"))
-        return F.filter(inner, lambda i: (at(hashes, i) < at(hashes, i - 1)) & (at(hashes, i) <= at(hashes, i + 1)))
+def line_parts(text: Column) -> Column:
+    """First line, number of lines and hash of all pairs of lines and all longer chunks."""
+    def part(place: Column, size: Column) -> Column:
+        return F.struct(place.alias("place"), size.alias("size"))
+
+    def parts(hashes: Column) -> Column:
+        pairs = F.transform(F.sequence(F.lit(0), F.size(hashes) - 1), lambda i: part(i, F.lit(2)))
+        chunks = _with(_cuts(hashes), lambda cuts: F.transform(
+            F.slice(cuts, 1, F.size(cuts) - 1), lambda start, k: part(start, F.get(cuts, k + 1) - start)))
+        return F.transform(
+            F.concat(F.slice(pairs, 1, F.size(hashes) - 1), F.filter(chunks, lambda c: c["size"] > 2)),
+            lambda p: F.struct(p["place"].alias("place"), p["size"].alias("size"),
+                               F.xxhash64(F.slice(hashes, p["place"] + 1, p["size"]), p["size"]).alias("hash")))
 
-    # one-element arrays name a value, so that it is computed once
-    found = F.transform(F.array(lines), lambda ls: F.struct(
-        ls.alias("lines"), F.concat(
-            F.array(F.lit(0)), F.flatten(F.transform(F.array(F.transform(ls, lambda line: F.xxhash64(line))), cuts)),
-            F.array(F.size(ls))).alias("cuts")))
-    return F.flatten(F.transform(found, lambda f: F.transform(
-        F.slice(f["cuts"], 1, F.size(f["cuts"]) - 1),
-        lambda start, k: F.array_join(F.slice(f["lines"], start + 1, F.get(f["cuts"], k + 1) - start), "\n"))))
+    return _with(_hashes(_lines(text)), parts)
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """docs with repeated chunks of two or more lines taken out of column text.
+    """docs with repeated passages of two or more lines taken out of column text.
 
-    All rows and columns are kept; a text may become empty. A null text stays null. Chunks
-    without a visible character are left alone. Rows with equal doc_id and text count as
-    one document, and of documents with a null doc_id no chunk is removed.
+    All rows and columns are kept; a text may become empty. A null text stays null. Rows
+    with equal doc_id and text count as one document, and of documents with a null doc_id
+    nothing is removed. Should different parts share a hash, they all stay.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    rows = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in others)).alias("others"))
-    chunks = (docs.where(F.col("text").contains("\n"))
-              .select("doc_id", F.posexplode(line_chunks(F.col("text"))).alias("place", "chunk"))
-              .where(F.col("chunk").rlike(r"\S[\s\S]*\n|\n\s*\S"))
-              .withColumn("hash", F.xxhash64("chunk", F.length("chunk"))))
-    # saved first, so that the join shuffles both sides and a frequent chunk is split
-    repeated = saved(chunks.groupBy("hash")
-                     .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max(F.struct("doc_id", "place")).alias("last"))
+    rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), "text",
+                       F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in others)).alias("others"))
+    parts = saved(rows.where(F.col("text").contains("\n")).select("doc", F.inline(line_parts(F.col("text")))))
+    # saved first, so that the join shuffles both sides and a frequent part is split
+    place = F.struct("doc", "place")
+    repeated = saved(parts.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                      .where("first != last").select("hash", "first"))
-    found = saved(chunks.join(repeated, "hash"))
-    is_first = F.struct("doc_id", "place").eqNullSafe(F.col("first"))
-    kept = found.where(is_first).select("hash", F.col("chunk").alias("kept_chunk")).distinct()
-    removed = (found.where(~is_first & F.col("doc_id").isNotNull()).join(kept, "hash")
-               .where(F.col("chunk") == F.col("kept_chunk"))
-               .groupBy("doc_id").agg(F.collect_set(F.struct("place", "hash")).alias("removed")))
-    left = F.filter(line_chunks(F.col("text")), lambda chunk, place: ~F.array_contains(
-        F.col("removed"), F.struct(place.alias("place"), F.xxhash64(chunk, F.length(chunk)).alias("hash"))))
-    return (rows.join(removed, "doc_id", "left")
-            .withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
-            .select(*(F.col(c) if c in ("doc_id", "text") else F.col("others").getField(c).alias(c) for c in docs.columns)))
+    # what overlaps the first occurrence stays with it
+    stays = (F.col("doc") == F.col("first.doc")) & (F.col("place") < F.col("first.place") + F.col("size"))
+    found = (parts.join(repeated, "hash").groupBy("doc")
+             .agg(F.collect_set(F.struct("place", "size", "hash", stays.alias("stays"))).alias("found")))
+    marked = saved(rows.join(found, "doc", "left"))
+    discard(parts)
+    discard(repeated)
+    texts = _with(_lines(F.col("text")), lambda lines: F.transform("found", lambda p: F.struct(
+        p["hash"].alias("hash"), F.array_join(F.slice(lines, p["place"] + 1, p["size"]), "\n").alias("part"))))
+    unequal = saved(marked.where("found is not null").select(F.inline(texts))
+                    .groupBy("hash").agg(F.min("part").alias("least"), F.max("part").alias("most"))
+                    .where("least != most").agg(F.collect_set("hash").alias("unequal")))
+    removed = F.flatten(F.transform(
+        F.filter("found", lambda p: ~p["stays"] & ~F.array_contains("unequal", p["hash"])),
+        lambda p: F.sequence(p["place"], p["place"] + p["size"] - 1)))
+    left = _with(_lines(F.col("text")), lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda i: F.get(lines, i)))
+    doc_id = F.col("doc.doc_id")
+    return (marked.crossJoin(F.broadcast(unequal))
+            .withColumn("text", F.when(F.col("found").isNull() | doc_id.isNull(), F.col("text"))
+                        .otherwise(F.array_join(left, "\n")))
+            .select(*(doc_id.alias(c) if c == "doc_id" else F.col(c) if c == "text"
+                      else F.col("others").getField(c).alias(c) for c in docs.columns)))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,3 +39,19 @@ def test_later_copies_are_removed(spark):
     assert holding == 1
     assert got[40] is None and got[41] == "" and got[42] == "one line" and got[43] == got[44] == "\n\n\n\n"
     assert drop_repeated_chunks(docs.limit(0)).count() == 0
+
+
+def test_short_passages_go_whole_between_any_neighbours(spark):
+    rng = random.Random(3)
+    passages = [lines(rng, n) for n in (2, 3, 4, 5, 6) for _ in range(12)]
+    passages += [[*lines(rng, 1), "", " ", "", *lines(rng, 1)]]
+    own = [[lines(rng, 3) for _ in range(4)] for _ in passages]
+    texts = ["\n".join(o[0] + p + o[1]) for o, p in zip(own, passages)]
+    texts += ["\n".join(o[2] + p + o[3]) for o, p in zip(own, passages)]
+    texts += ["again\n" * 9 + "end", "own\n\n\n\nwords", "other\n\n\n\nlines"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in drop_repeated_chunks(docs).collect()}
+    n = len(passages)
+    for i, o in enumerate(own):
+        assert got[i] == texts[i] and got[n + i] == "\n".join(o[2] + o[3])
+    assert got[2 * n] == "again\nagain\nend" and [got[2 * n + 1], got[2 * n + 2]] == texts[-2:]
