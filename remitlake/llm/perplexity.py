@@ -11,8 +11,9 @@ vouch for its own nonsense.
 
 A document is kept if its mean log probability lies within the band of its language. The
 band's two bounds come from the quartiles over all documents of that language which pass
-the simple rules: LOWER_REACH and UPPER_REACH interquartile ranges outside them. Fluent
-text that repeats common passages scores low as well, so the lower bound is the wider one.
+the simple rules: so many interquartile ranges outside them as REACHES has for the language.
+These were set where labelled bad documents are rejected and few good ones are. Text that
+repeats itself or common passages scores low, scrambled text scores high.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ from remitlake.sources.tables import read_table
 
 ORDER = 5
 MAX_GRAMS = 1 << 21
-LOWER_REACH, UPPER_REACH = 4.0, 3.0
+REACHES = {"de": (4.0, 1.25), "en": (2.0, 2.0), "es": (4.0, 1.5), "fr": (4.0, 1.5)}
+OTHER_REACHES = (2.0, 2.0)
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
@@ -231,6 +233,14 @@ def fails_rules() -> Column:
             | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
 
 
+def _reach(side: int) -> Column:
+    """Interquartile ranges from the lower (0) or upper (1) quartile to the bound, by lang."""
+    found = F.lit(OTHER_REACHES[side])
+    for lang, reaches in REACHES.items():
+        found = F.when(F.col("lang") == lang, reaches[side]).otherwise(found)
+    return found
+
+
 def judge(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, the measures, base_failed, kept, surprise and the band.
 
@@ -242,8 +252,8 @@ def judge(docs: DataFrame) -> DataFrame:
     quartiles = F.percentile_approx("surprise", [0.25, 0.75], 10000)
     bands = scores.where(~F.col("base_failed")).groupBy("lang").agg(quartiles.alias("q"))
     spread = F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.01))
-    bands = bands.select(F.col("lang").alias("band_lang"), (F.col("q")[0] - LOWER_REACH * spread).alias("lower"),
-                         (F.col("q")[1] + UPPER_REACH * spread).alias("upper"))
+    bands = bands.select(F.col("lang").alias("band_lang"), (F.col("q")[0] - _reach(0) * spread).alias("lower"),
+                         (F.col("q")[1] + _reach(1) * spread).alias("upper"))
     kept = ~F.col("base_failed") & F.coalesce(F.col("surprise").between(F.col("lower"), F.col("upper")), F.lit(False))
     return (scores.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
             .select("doc_id", *_MEASURES, "base_failed", kept.alias("kept"), "surprise", "lower", "upper"))

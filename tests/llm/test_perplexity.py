@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from remitlake.llm.perplexity import judge, train
+from remitlake.llm.perplexity import document_quality, judge, train
 
 WORDS = "the old river runs past a quiet mill where two men mend nets and talk of rain".split()
 
@@ -52,3 +52,11 @@ def test_probabilities_after_a_context_add_up(spark):
     for context in (b"the ", b" riv", b"zzzz", b"\n\n\n\n"):
         packed = np.uint64(int.from_bytes(context, "big") << 8) + np.arange(256, dtype=np.uint64)
         assert abs(np.exp(model.log_probabilities(packed)).sum() - 1) < 1e-3
+
+
+def test_bands_reject_bad_documents_and_few_good_ones(spark, sf01):
+    labels = spark.read.parquet(f"{sf01}/labels.parquet").select("doc_id", "quality").distinct()
+    rows = document_quality(spark, sf01).where("not base_failed").join(labels, "doc_id").collect()
+    bad, good = ([r.kept for r in rows if r.quality == q] for q in (0, 1))
+    assert len(bad) > 10 and bad.count(False) > 0.5 * len(bad)
+    assert len(good) > 100 and good.count(False) < 0.05 * len(good)
