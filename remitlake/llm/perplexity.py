@@ -1,13 +1,12 @@
 """Reject documents by simple text rules and by perplexity under an n-gram model.
 
 The model predicts each UTF-8 byte of a lower-cased text from the four before it, with
-interpolated modified Kneser-Ney smoothing. Spark counts the five-byte sequences of all
-documents and the continuation counts of the shorter ones. The model itself is a few
-sorted arrays of gram hashes with their probabilities. The hash is a bijection, so no two
-grams share an entry. An order keeps at most MAX_GRAMS grams, the most frequent ones, so
-the arrays have a fixed size limit and can be broadcast however much text was counted; what
-is left out goes to the shorter grams. So do grams seen once, as a text would otherwise
-vouch for its own nonsense.
+interpolated modified Kneser-Ney smoothing. It holds every sequence of up to five bytes
+that occurs and grows with the text: the probabilities are a table in the shared folder,
+and no process holds all of it. The texts are dealt to parts of a few megabytes. Each part
+counts its distinct sequences, and for scoring gets the probabilities of just these.
+Sequences seen once leave their share to shorter ones, as a text would otherwise vouch for
+its own nonsense. Longer ones would do so for near copies.
 
 A document is kept if its mean log probability lies within the band of its language. The
 band's two bounds come from the quartiles over all documents of that language which pass
@@ -27,11 +26,11 @@ from pyspark.sql import functions as F
 
 from remitlake.llm.text_arrays import (
     IS_SPACE, LOWER, Texts, Words, as_texts, find_words, hash_shingles, hash_spans, mix, sliced)
-from remitlake.session import checkpointed
+from remitlake.session import discard, saved
 from remitlake.sources.tables import read_table
 
 ORDER = 5
-MAX_GRAMS = 1 << 21
+PART_BYTES = 4 << 20
 REACHES = {"de": (4.0, 1.25), "en": (2.0, 2.0), "es": (4.0, 1.5), "fr": (4.0, 1.5)}
 OTHER_REACHES = (2.0, 2.0)
 MIN_WORDS = 50
@@ -43,7 +42,7 @@ _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_word
 
 
 def grams(texts: Texts) -> np.ndarray:
-    """For each byte, it and the four before it as one integer; line breaks precede a text."""
+    """For each byte, it and those before it, ORDER in all, as one integer; line breaks precede a text."""
     data = np.full(len(texts.data) + (ORDER - 1) * (len(texts.offsets) - 1), 10, np.uint64)
     text_of = np.repeat(np.arange(1, len(texts.offsets)), np.diff(texts.offsets))
     at = np.arange(len(texts.data)) + (ORDER - 1) * text_of
@@ -54,22 +53,26 @@ def grams(texts: Texts) -> np.ndarray:
     return packed[at]
 
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """gram, count over the texts of all documents."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def in_parts(docs: DataFrame) -> DataFrame:
+    """doc_id, lang and text, dealt to parts of about PART_BYTES of text."""
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), F.col("text").cast("string"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return docs.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // PART_BYTES + 1)))
+
+
+def count_grams(parts: DataFrame) -> DataFrame:
+    """part, gram, count over the texts of each part."""
+    def count(part: pa.Table) -> pa.Table:
         found, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in sliced(batches, "text"):
+        for batch in sliced(part.to_batches(), "text"):
             new, times = np.unique(grams(as_texts(batch.column("text"))), return_counts=True)
             both, place = np.unique(np.concatenate([found, new]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, times]), len(both)).astype(np.int64)
             found = both
-            if len(found) > MAX_GRAMS:
-                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(counts)], ["gram", "count"])
-                found, counts = found[:0], counts[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(counts)], ["gram", "count"])
+        number = np.full(len(found), part.column("part")[0].as_py(), np.int64)
+        return pa.table({"part": number, "gram": found.view(np.int64), "count": counts})
 
-    return (docs.select(F.col("text").cast("string")).mapInArrow(count, "gram bigint, count bigint")
-            .groupBy("gram").agg(F.sum("count").alias("count")))
+    return parts.select("part", "text").groupBy("part").applyInArrow(count, "part bigint, gram bigint, count bigint")
 
 
 class HashArray:
@@ -96,30 +99,6 @@ class HashArray:
         return self.values[at], (self.hashes[at] == wanted) & (at < last)
 
 
-class Model:
-    """levels[n - 1]: log probabilities of grams of n bytes and log weights left by contexts."""
-
-    def __init__(self, levels: list[tuple[HashArray, HashArray]]):
-        self.levels = levels
-
-    def log_probabilities(self, packed: np.ndarray) -> np.ndarray:
-        """Natural log of the probability of the last byte of each gram after the others."""
-        result = np.zeros(len(packed))
-        rest, left = np.arange(len(packed)), packed
-        for n in range(len(self.levels), 0, -1):
-            probabilities, weights = self.levels[n - 1]
-            left = left & np.uint64((1 << 8 * n) - 1)
-            value, found = probabilities.find(left)
-            result[rest[found]] += value[found]
-            rest, left = rest[~found], left[~found]
-            if not len(rest):
-                return result
-            weight, known = weights.find(left >> np.uint64(8))
-            result[rest[known]] += weight[known]
-        result[rest] -= np.log(256)
-        return result
-
-
 def discounts(n: list[int]) -> np.ndarray:
     """Modified Kneser-Ney discounts for counts 0, 1, 2 and 3 or more, from counts of counts.
 
@@ -132,41 +111,42 @@ def discounts(n: list[int]) -> np.ndarray:
     return np.array([0, *np.clip(found, 0.05, [0.95, 1.9, 2.8])])
 
 
-def train(docs: DataFrame) -> Model:
-    """The model of all texts of docs; an empty table gives equal probabilities."""
-    spark = docs.sparkSession
-    level = checkpointed(count_grams(docs))
-    tables = []
-    for n in range(ORDER, 0, -1):
-        if n < ORDER:
-            level = (level.groupBy(F.col("gram").bitwiseAND((1 << 8 * n) - 1).alias("gram"))
-                     .agg(F.count(F.lit(1)).alias("count")))
-        tables.append(level)
-    levels: list[tuple[HashArray, HashArray]] = []
-    for n, table in enumerate(reversed(tables), 1):
-        sizes = table.groupBy(F.floor(F.log2("count")).alias("size")).agg(
-            F.count(F.lit(1)).alias("grams"), *(F.count_if(F.col("count") == i).alias(f"n{i}") for i in (1, 2, 3, 4)))
-        rows = sorted(sizes.collect(), key=lambda r: -r["size"])
-        least, kept = 1 if n == 1 else 2, 0
-        for row in rows:
-            kept += row.grams
-            if kept > MAX_GRAMS:
-                least = 2 << row["size"]
-                break
-        taken = discounts([sum(r[f"n{i}"] for r in rows) for i in (1, 2, 3, 4)])
-        context = F.shiftright("gram", 8)
-        totals = table.groupBy(context.alias("context")).agg(F.sum("count").alias("total"))
-        # MAX_GRAMS bounds what comes to the driver
-        part = (table.where(F.col("count") >= least).withColumn("context", context)
-                .join(totals, "context").select("gram", "count", "total").toArrow())
-        gram, count, total = (part.column(c).to_numpy() for c in ("gram", "count", "total"))
-        share = (count - taken[np.minimum(count, 3)]) / total
-        contexts, place = np.unique(gram >> 8, return_inverse=True)
-        weight = np.clip(1 - np.bincount(place, share, len(contexts)), 1e-9, 1)
-        lower = Model(levels).log_probabilities(gram.astype(np.uint64) & np.uint64((1 << 8 * (n - 1)) - 1))
-        levels.append((HashArray(gram, np.log(share + weight[place] * np.exp(lower))),
-                       HashArray(contexts, np.log(weight))))
-    return Model(levels)
+def probabilities(counts: DataFrame) -> DataFrame:
+    """gram and the probability of its last byte after the others, for each gram in counts.
+
+    A gram with count 0 is only asked for and changes no other probability.
+    """
+    level = saved(counts.groupBy("gram").agg(F.sum("count").alias("count")))
+    levels = [level]
+    for n in range(ORDER - 1, 0, -1):
+        level = saved(level.groupBy(_last(n).alias("gram")).agg(F.count_if(F.col("count") > 0).alias("count")))
+        levels.append(level)
+    lower = None
+    for n, level in enumerate(reversed(levels), 1):
+        taken = discounts(list(level.agg(*(F.count_if(F.col("count") == i) for i in (1, 2, 3, 4))).first()))
+        least = 1 if n == 1 else 2
+        own = F.when(F.col("count") >= least, F.col("count") - F.get(
+            F.array(*map(F.lit, taken.tolist())), F.least("count", F.lit(3)).cast("int"))).otherwise(0.0)
+        rows = level.select("gram", "count", own.alias("own"), F.shiftrightunsigned("gram", 8).alias("context"))
+        totals = rows.groupBy("context").agg(F.greatest(F.sum("count"), F.lit(1)).alias("total"), F.sum("own").alias("all_own"))
+        rows = rows.join(totals, "context")
+        if lower is None:
+            rows = rows.withColumn("shorter", F.lit(1 / 256))
+        else:
+            rows = rows.withColumn("rest", _last(n - 1)).join(
+                lower.select(F.col("gram").alias("rest"), F.col("probability").alias("shorter")), "rest")
+        left = F.greatest(1 - F.col("all_own") / F.col("total"), F.lit(1e-9))
+        found = saved(rows.select("gram", (F.col("own") / F.col("total") + left * F.col("shorter")).alias("probability")))
+        discard(level)
+        if lower is not None:
+            discard(lower)
+        lower = found
+    return lower
+
+
+def _last(n: int) -> Column:
+    """The last n bytes of column gram."""
+    return F.col("gram").bitwiseAND((1 << 8 * n) - 1)
 
 
 def _repeats(hashes: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -205,26 +185,34 @@ def measure(texts: Texts, words: Words) -> dict[str, np.ndarray]:
     }
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
+def score(docs: DataFrame) -> DataFrame:
     """doc_id, lang, the measures of each text, and surprise: mean negative log probability
     of a byte, null for an empty text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
+    parts = in_parts(docs)
+    counts = saved(count_grams(parts))
+    model = probabilities(counts)
+    known = counts.join(model, "gram").select("part", "gram", F.log("probability").alias("log_probability"))
+
+    def rate(part: pa.Table, known: pa.Table) -> pa.Table:
+        model = HashArray(known.column("gram").to_numpy().view(np.uint64), known.column("log_probability").to_numpy())
+        rated = []
+        for batch in sliced(part.to_batches(), "text"):
             texts = as_texts(batch.column("text"))
             measures = measure(texts, find_words(texts))
-            sums = np.concatenate([[0], np.cumsum(shared.value.log_probabilities(grams(texts)))])
+            sums = np.concatenate([[0], np.cumsum(model.find(grams(texts))[0], dtype=np.float64)])
             sizes = np.diff(texts.offsets)
             surprise = -np.diff(sums[texts.offsets]) / np.maximum(sizes, 1)
-            yield pa.RecordBatch.from_arrays(
+            rated.append(pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("lang"),
                  *(pa.array(measures[name].astype(np.int64)) for name in _MEASURES), pa.array(surprise, mask=sizes == 0)],
-                names=["doc_id", "lang", *_MEASURES, "surprise"])
+                names=["doc_id", "lang", *_MEASURES, "surprise"]))
+        return pa.Table.from_batches(rated)
 
     schema = "doc_id bigint, lang string, " + ", ".join(f"{m} bigint" for m in _MEASURES) + ", surprise double"
-    return (docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), F.col("text").cast("string"))
-            .mapInArrow(rate, schema))
+    scores = saved(parts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(rate, schema))
+    discard(counts)
+    discard(model)
+    return scores
 
 
 def fails_rules() -> Column:
@@ -248,7 +236,7 @@ def judge(docs: DataFrame) -> DataFrame:
     form a language of their own. Repeated rows are each judged and counted. A language of
     which no document passes the rules has no band. Other columns are ignored.
     """
-    scores = checkpointed(score(docs, train(docs)).withColumn("base_failed", fails_rules()))
+    scores = score(docs).withColumn("base_failed", fails_rules())
     quartiles = F.percentile_approx("surprise", [0.25, 0.75], 10000)
     bands = scores.where(~F.col("base_failed")).groupBy("lang").agg(quartiles.alias("q"))
     spread = F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.01))

@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from remitlake.llm.perplexity import document_quality, judge, train
+from remitlake.llm.perplexity import count_grams, document_quality, in_parts, judge, probabilities
 
 WORDS = "the old river runs past a quiet mill where two men mend nets and talk of rain".split()
 
@@ -47,11 +47,20 @@ def test_measures_and_verdicts(spark):
 
 
 def test_probabilities_after_a_context_add_up(spark):
-    docs = spark.createDataFrame([(sentence(random.Random(i), 200),) for i in range(20)], "text string")
-    model = train(docs)
-    for context in (b"the ", b" riv", b"zzzz", b"\n\n\n\n"):
-        packed = np.uint64(int.from_bytes(context, "big") << 8) + np.arange(256, dtype=np.uint64)
-        assert abs(np.exp(model.log_probabilities(packed)).sum() - 1) < 1e-3
+    docs = spark.createDataFrame([(i, "en", sentence(random.Random(i), 200)) for i in range(20)], "doc_id int, lang string, text string")
+    counts = count_grams(in_parts(docs)).select("gram", "count")
+    contexts = [int.from_bytes(c, "big") << 8 for c in (b"the ", b" riv", b"zzzz", b"\n\n\n\n")]
+    asked = spark.createDataFrame([(c + i, 0) for c in contexts for i in range(256)], "gram bigint, count bigint")
+    found = {r.gram: r.probability for r in probabilities(counts.union(asked)).collect()}
+    for c in contexts:
+        assert abs(sum(found[c + i] for i in range(256)) - 1) < 1e-3
+
+
+def test_every_sequence_counts_however_many_there_are(spark):
+    # made-up text: 3 million random letters with 2.6 million different sequences, in two copies
+    text = np.random.default_rng(1).integers(97, 123, 3_000_000, np.uint8).tobytes().decode()
+    docs = spark.createDataFrame([(1, "en", text), (2, "en", text)], "doc_id int, lang string, text string")
+    assert all(r.surprise < 2.5 for r in judge(docs).collect())
 
 
 def test_bands_reject_bad_documents_and_few_good_ones(spark, sf01):
