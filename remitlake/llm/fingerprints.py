@@ -15,6 +15,7 @@ from remitlake.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SCALE = 8
+LIMIT = -(1 << 63) + (1 << 64) // SCALE
 ROWS_PER_RUN = 1000
 MAX_RUNS = 100_000
 
@@ -27,12 +28,11 @@ def with_sketch(texts: DataFrame, text: str, name: str) -> DataFrame:
     null one) has an empty fingerprint.
     """
     words = F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), r"[ \x09-\x0D]+"), "")
-    limit = -(1 << 63) + (1 << 64) // SCALE
     last = F.greatest(F.size("_words") - SHINGLE_WORDS + 1, F.lit(1))
     shingles = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice("_words", i, SHINGLE_WORDS)))
     return (texts.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w)))
             .withColumn("_shingles", F.when(F.size("_words") > 0, shingles).otherwise(F.array().cast("array<bigint>")))
-            .withColumn("_low", F.filter("_shingles", lambda h: h < F.lit(limit)))
+            .withColumn("_low", F.filter("_shingles", lambda h: h < F.lit(LIMIT)))
             .withColumn(name, F.when(F.size("_low") > 0, F.array_sort(F.array_distinct("_low")))
                         .when(F.size("_shingles") > 0, F.array(F.array_min("_shingles"))).otherwise(F.col("_low")))
             .drop("_words", "_shingles", "_low"))
@@ -45,6 +45,22 @@ def containment(a: Column, b: Column) -> Column:
             .otherwise((F.size(a) == F.size(b)).cast("double")))
 
 
+def all_shingles(text: Column) -> Column:
+    """The distinct hashes of all shingles of a text."""
+    words = F.array_remove(F.split(text, r"[ \x09-\x0D]+"), "")
+    return F.array_distinct(F.flatten(F.transform(
+        F.array(F.transform(words, lambda w: F.xxhash64(w))), lambda ws: F.when(F.size(ws) > 0, F.transform(
+            F.sequence(F.lit(1), F.greatest(F.size(ws) - SHINGLE_WORDS + 1, F.lit(1))),
+            lambda i: F.xxhash64(F.slice(ws, i, SHINGLE_WORDS)))).otherwise(F.array().cast("array<bigint>")))))
+
+
+def likeness(text: str, sketch: str, other_text: str, other_sketch: str) -> Column:
+    """Containment by fingerprints, or by all shingles where one has no hash below the limit."""
+    none_low = [F.coalesce(F.get(F.col(s), F.lit(0)) >= F.lit(LIMIT), F.lit(False)) for s in (sketch, other_sketch)]
+    return (F.when(none_low[0] | none_low[1], containment(all_shingles(F.col(text)), all_shingles(F.col(other_text))))
+            .otherwise(containment(F.col(sketch), F.col(other_sketch))))
+
+
 def as_string(sketch: Column) -> Column:
     """Sixteen hexadecimal digits per hash."""
     return F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), 16, "0")), "")
@@ -98,8 +114,8 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     return with_sketch(rows, "edited", "edited_sketch").select(
         "doc_id", F.char_length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         as_string(F.col("sketch")).alias("fingerprint"), as_string(F.col("edited_sketch")).alias("edited_fingerprint"),
-        containment(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        containment(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+        likeness("text", "sketch", "edited", "edited_sketch").alias("near_edited"),
+        likeness("text", "sketch", "next_text", "next_sketch").alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,3 +41,13 @@ def test_containment_of_unequal_texts(spark):
     rows = spark.createDataFrame([(" ".join(long), " ".join(part))], "a string, b string")
     rows = with_sketch(with_sketch(rows, "a", "x"), "b", "y")
     assert abs(rows.select(containment(rows.x, rows.y)).first()[0] - 0.5) < 0.12
+
+
+def test_short_text_within_a_long_one(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(40):
+        long = [str(rng.random()) for _ in range(300)]
+        rows += [(2 * i, " ".join(long[100:106])), (2 * i + 1, " ".join(long))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert all(r.near_next == 1 for r in fingerprint_edits(docs).where("doc_id % 2 = 0").collect())
