@@ -6,22 +6,23 @@ documents, and a document weighs the sum of the gains of its n-grams. Gumbel noi
 hash of doc_id is added to the weights, so taking the highest scores is a random draw
 without replacement in proportion to the weights, and the same one every time.
 
-N-grams are interned per batch: an open-addressed table finds each by its 64-bit hash and
-compares the bytes, so the CRC that chooses the bucket is taken once per distinct n-gram.
+N-grams are interned per batch: an open-addressed table finds each by the xxHash64 of its
+words' hashes and compares the bytes, so the CRC that chooses the bucket is taken once per
+distinct n-gram.
 The texts are read twice, first for the bucket counts and then for the weights. Between the
 passes only the bucket counts are kept.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from remitlake.llm.text_arrays import LOWER, as_texts, sliced
 from remitlake.session import saved
@@ -34,30 +35,69 @@ PERCENT = 5
 SEED = 42
 SCALE = 1000
 # Words to intern at a time, so a long text needs no more memory than a short one.
-BLOCK_WORDS = 1 << 18
+BLOCK_WORDS = 1 << 16
 
+# The five odd constants of xxHash64.
+_PRIMES = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64)
+# What each byte value adds to the CRC when so many bytes follow it.
+_CRC_AHEAD = np.array([[crc32(bytes([b, *bytes(n)])) ^ crc32(bytes(n + 1)) for b in range(256)] for n in range(8)], np.uint64)
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 
+def _rotate(x: np.ndarray, bits: int) -> np.ndarray:
+    return x << np.uint64(bits) | x >> np.uint64(64 - bits)
+
+
+def xxhash64(lanes: list[np.ndarray]) -> np.ndarray:
+    """xxHash64 of rows of up to three 64-bit integers, given by column."""
+    h = np.full(len(lanes[0]), _PRIMES[4] + np.uint64(8 * len(lanes)))
+    for lane in lanes:
+        h ^= _rotate(lane * _PRIMES[1], 31) * _PRIMES[0]
+        h = _rotate(h, 27) * _PRIMES[0] + _PRIMES[3]
+    h = (h ^ h >> np.uint64(33)) * _PRIMES[1]
+    h = (h ^ h >> np.uint64(29)) * _PRIMES[2]
+    return h ^ h >> np.uint64(32)
+
+
+def crc32_spans(lanes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """CRC-32 of many parts of one text, none empty, all eight bytes further at a time.
+
+    lanes holds the eight bytes from every place. The CRC is linear, so each part can start
+    with zeros to a multiple of eight bytes; what these and its length change is added at the end.
+    """
+    before = -lengths % 8
+    lane, at = lanes[starts] << (8 * before).astype(np.uint64), starts + 8 - before
+    found, left = np.zeros(len(starts), np.uint64), np.arange(len(starts))
+    while len(left):
+        values = (lane ^ found[left]).view(np.uint8).reshape(-1, 8)
+        state = _CRC_AHEAD[7][values[:, 0]]
+        for i in range(1, 8):
+            state ^= _CRC_AHEAD[7 - i][values[:, i]]
+        found[left] = state
+        left = left[at[left] < starts[left] + lengths[left]]
+        lane = lanes[at[left]]
+        at[left] += 8
+    sizes, place = np.unique(lengths, return_inverse=True)
+    return found ^ np.array([crc32(bytes(n)) for n in sizes.tolist()], np.uint64)[place]
+
+
 class NGrams:
-    """Interns n-grams in an open-addressed table of twice as many slots, probed in step.
+    """Interns the n-grams of a block of words in an open-addressed table, probed in step.
 
     slots holds the table slot of each occurrence; bucket and count are filled per slot.
+    keys are the hashes of the occurrences, which start and end at these places of data.
     """
 
-    def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+    def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray):
         size = 1 << max(4, int(2 * len(starts)).bit_length())
-        text = data.tobytes()
-        keys = np.fromiter(map(xxhash.xxh64_intdigest, map(text.__getitem__, map(slice, starts.tolist(), ends.tolist()))),
-                           np.uint64, len(starts))
         # eight bytes from any place, also past the end
         padded = np.append(data, np.zeros(8, np.uint8))
         self.lanes = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
         self.starts, self.lengths = starts, ends - starts
-        owner = np.full(size, -1, np.int64)
-        self.slots = (keys & np.uint64(size - 1)).astype(np.int64)
-        waiting = np.arange(len(starts))
+        owner = np.full(size, -1, np.int32)
+        self.slots = (keys & np.uint64(size - 1)).astype(np.int32)
+        waiting = np.arange(len(starts), dtype=np.int32)
         while len(waiting):
             at = self.slots[waiting]
             free = owner[at] < 0
@@ -69,9 +109,9 @@ class NGrams:
             waiting = waiting[~same]
             self.slots[waiting] = (self.slots[waiting] + 1) & (size - 1)
         used = np.flatnonzero(owner >= 0)
-        self.bucket, self.count = np.zeros(size, np.int32), np.bincount(self.slots, minlength=size)
         first = owner[used]
-        self.bucket[used] = [zlib.crc32(text[a:b]) % BUCKETS for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+        self.bucket, self.count = np.zeros(size, np.int32), np.bincount(self.slots, minlength=size)
+        self.bucket[used] = crc32_spans(self.lanes, starts[first], self.lengths[first]) % np.uint64(BUCKETS)
 
     def _equal(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether pairs of n-grams have the same bytes, compared eight at a time."""
@@ -112,16 +152,19 @@ def interned(column: pa.Array) -> Iterator[tuple[NGrams, np.ndarray, np.ndarray]
     text_of = np.repeat(np.arange(len(n_words)), n_words)
     for low in range(0, max(len(starts), 1), BLOCK_WORDS):
         high = min(low + BLOCK_WORDS, len(starts))
-        begins, stops, texts = [], [], []
+        # the last n-grams of a block reach into the next
+        last = min(high + LONGEST - 1, len(starts))
+        base, end = (starts[low], ends[last - 1]) if last else (0, 0)
+        block, begins, stops = data[base:end], starts[low:last] - base, ends[low:last] - base
+        text = block.tobytes()
+        hashes = np.array([xxh64_intdigest(text[a:b]) for a, b in zip(begins.tolist(), stops.tolist())], np.uint64)
+        found = []
         for n in range(LONGEST):
-            at = np.arange(low, min(high, len(starts) - n))
-            at = at[text_of[at] == text_of[at + n]]
-            begins.append(starts[at])
-            stops.append(ends[at + n])
-            texts.append(text_of[at])
-        base, end = (starts[low], ends[min(high + LONGEST, len(ends)) - 1]) if high > low else (0, 0)
-        yield (NGrams(data[base:end], np.concatenate(begins) - base, np.concatenate(stops) - base),
-               np.concatenate(texts), n_words)
+            at = np.arange(min(high - low, last - low - n))
+            at = at[text_of[low + at] == text_of[low + at + n]]
+            found.append((begins[at], stops[at + n], xxhash64([hashes[at + i] for i in range(n + 1)]), text_of[low + at]))
+        begins, stops, keys, texts = map(np.concatenate, zip(*found))
+        yield NGrams(block, begins, stops, keys), texts, n_words
 
 
 def bucket_counts(texts: DataFrame) -> np.ndarray:
