@@ -2,10 +2,10 @@
 
 Words one edit apart are found through an index of variable-length grams. The dictionary
 holds the grams that are frequent among the words; a gram grows by a character as long as it
-is frequent, so common beginnings split into longer, rarer grams. One edit can touch only the
-grams that cover its place. A word whose most covered character lies in k grams therefore
-keeps at least one of its k + 1 rarest grams, at the same distance from the start or from the
-end of the word, and so does its near word, for the same gram. Only the lists of these grams
+is frequent, so common beginnings split into longer, rarer grams. One edit touches only the
+grams that cover its place. The rarest gram that it leaves alone stands in both words, after
+the same beginning or before the same end. A word is therefore listed under its rarest grams,
+as many as an edit can touch and one more, each with the text before or after it. The lists
 are merged, and every pair found is verified by its edit distance.
 """
 
@@ -57,32 +57,41 @@ def frequent_grams(words: DataFrame) -> dict[str, int]:
     return dict(zip(found.column("gram").to_pylist(), found.column("n").to_pylist()))
 
 
-def kept_grams(word: str, frequent: dict[str, int]) -> list[tuple[int, str]]:
-    """Place and text of a word's rarest grams: one more than a single edit can touch."""
+def list_keys(word: str, frequent: dict[str, int]) -> list[str]:
+    """Keys of the lists that hold a word: what it shares with a near word, up to or from a gram.
+
+    Grams are taken rarest first. One matters only for edits that touch all rarer ones, so the
+    places still open shrink with each gram, and the rest is left out when none is open. Place
+    2i is the character i of the marked word, 2i - 1 the gap before it.
+    """
     marked = f"^{word}$"
-    grams, covered = [], [0] * len(marked)
+    grams = []
     for at in range(len(marked) - 1):
         end = at + SHORTEST
         while end < min(at + LONGEST, len(marked)) and marked[at:end] in frequent:
             end += 1
-        grams.append((at, marked[at:end]))
-        for i in range(at, end):
-            covered[i] += 1
-    touched = max(covered[1:-1])
-    return sorted(grams, key=lambda g: (frequent.get(g[1], 0), g[1], g[0]))[:touched + 1]
+        grams.append((frequent.get(marked[at:end], 0), marked[at:end], at))
+    keys, first, last = [], 1, 2 * len(word) + 1
+    for _, gram, at in sorted(grams):
+        end = at + len(gram)
+        if last > 2 * end - 2:
+            keys.append(marked[:end])
+        if first < 2 * at:
+            keys.append(marked[at:])
+        first, last = max(first, 2 * at), min(last, 2 * end - 2)
+        if first > last:
+            break
+    return keys
 
 
 def index(words: DataFrame, frequent: dict[str, int]) -> DataFrame:
-    """word, n and key: each kept gram with its place from the start and from the end."""
+    """word, n and key for every list that holds the word."""
     def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, keys = [], []
-            for i, word in enumerate(batch.column("word").to_pylist()):
-                for at, gram in kept_grams(word, frequent):
-                    rows += [i, i]
-                    keys += [f"{at}{gram}", f"{gram}{len(word) - at}"]
-            yield pa.RecordBatch.from_arrays([*(column.take(pa.array(rows, pa.int64())) for column in batch.columns),
-                                              pa.array(keys, pa.string())], ["word", "n", "key"])
+            keys = [list_keys(word, frequent) for word in batch.column("word").to_pylist()]
+            rows = pa.array([i for i, own in enumerate(keys) for _ in own], pa.int64())
+            yield pa.RecordBatch.from_arrays([*(column.take(rows) for column in batch.columns),
+                                              pa.array([key for own in keys for key in own], pa.string())], ["word", "n", "key"])
 
     return words.select("word", "n").mapInArrow(decompose, "word string, n long, key string")
 
@@ -92,7 +101,11 @@ def near_words(words: DataFrame) -> DataFrame:
     entries = saved(index(words, frequent_grams(words)))
     one = entries.select("key", F.col("word").alias("a"), F.col("n").alias("a_n"), F.char_length("word").alias("a_size"))
     two = entries.select("key", F.col("word").alias("b"), F.col("n").alias("b_n"), F.char_length("word").alias("b_size"))
-    alike = (F.col("a") < F.col("b")) & (F.abs(F.col("a_size") - F.col("b_size")) <= 1)
+    # one edit leaves the first half as it is or the second; cheaper to see than the distance
+    size = F.least("a_size", "b_size")
+    half = F.floor(size / 2).cast("int")
+    alike = ((F.col("a") < F.col("b")) & (F.abs(F.col("a_size") - F.col("b_size")) <= 1)
+             & ((F.left("a", half) == F.left("b", half)) | (F.right("a", size - half) == F.right("b", size - half))))
     pairs = saved(one.join(two, "key").where(alike).where(F.levenshtein("a", "b", 1) == 1)
                   .select("a", "a_n", "b", "b_n").distinct())
     discard(entries)

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from remitlake.llm import spelling_variants
-from remitlake.llm.spelling_variants import group_variants, kept_grams, word_counts
+from remitlake.llm.spelling_variants import group_variants, list_keys, word_counts
 
 
 def counted(rows):
@@ -70,11 +70,9 @@ def test_odd_rows(spark):
     assert word_counts(docs.limit(0)).count() == 0 and group_variants(word_counts(docs.limit(0))).count() == 0
 
 
-def test_an_edit_leaves_a_kept_gram(spark):
+def test_words_one_edit_apart_share_a_list():
     frequent = {"^a": 9, "ab": 9, "aba": 9, "abab": 9, "ba": 9, "bab": 9, "baba": 9, "b$": 9}
-    for word in ("ababa", "babab", "abcab", "aaaaaaa"):
-        for other in edits(word, "abc") - {""}:
+    for word in ("ababa", "babab", "abcab", "aaaaaaa", "abababab"):
+        for other in edits(word, "abc"):
             if len(other) >= 5:
-                ends = [{(g, at) for at, g in kept_grams(w, frequent)} | {(g, at - len(w) - 99) for at, g in kept_grams(w, frequent)}
-                        for w in (word, other)]
-                assert ends[0] & ends[1], (word, other)
+                assert {*list_keys(word, frequent)} & {*list_keys(other, frequent)}, (word, other)
