@@ -10,8 +10,8 @@ the longer context would have predicted are excluded after an escape.
 The trie of contexts is kept in cells and grows with the corpus. Contexts that end in the
 same three bytes share a cell, so it can resolve every order from three up; only the shorter
 contexts, at most 2^24 sequences whatever the corpus, are known to all cells. The texts are
-dealt to parts of a few megabytes. A part packs its distinct sequences into one sorted array
-per cell, which carries its counts to the trie and later fetches their probabilities. Word
+dealt to parts of a few megabytes. A part packs its distinct sequences into one sorted, compressed
+array per cell, which carries its counts to the trie and later fetches their probabilities. Word
 counts for the baseline go the same way, by a 64-bit hash of the word.
 """
 
@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from remitlake.llm.text_arrays import IS_SPACE, LOWER, Texts, Words, as_texts, find_words, hash_spans, mix, sliced
 from remitlake.session import discard, saved
@@ -40,6 +41,16 @@ MERGE_ROWS = 1 << 21
 _PACKED = "part long, cell int, keys binary, counts binary"
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """Compressed values, all first bytes before all second ones; ascending keys then need about half their size."""
+    return ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes())
+
+
+def unsqueeze(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(ZstdDecompressor().decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind)[:, 0]
+
+
 class Followers(NamedTuple):
     """What followed the contexts of one order: one row per context and next byte, ascending.
 
@@ -97,7 +108,7 @@ def _mask(order: int) -> np.uint64:
 
 def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in ascending order and the sum of the counts of each."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
     return keys[starts], np.add.reduceat(counts[order], starts) if len(keys) else counts
@@ -161,7 +172,7 @@ def pack(part: pa.Table) -> pa.Table:
         own, starts = np.unique(cell_of[order], return_index=True)
         cells += own.tolist()
         for values, out in zip((keys, counts), packed):
-            out += [v.tobytes() for v in np.split(values[order], starts[1:])] if len(own) else []
+            out += [squeeze(v) for v in np.split(values[order], starts[1:])] if len(own) else []
     number = np.full(len(cells), part.column("part")[0].as_py(), np.int64)
     return pa.table({"part": number, "cell": pa.array(cells, pa.int32()), "keys": pa.array(packed[0], pa.binary()),
                      "counts": pa.array(packed[1], pa.binary())})
@@ -177,8 +188,8 @@ def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the packed rows of each cell, which follow each other; holds its distinct keys."""
     def row(number: int, cell: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict(
-            {"part": pa.array([number]), "cell": pa.array([cell], pa.int32()), "keys": pa.array([keys.tobytes()], pa.binary()),
-             "counts": pa.array([counts.tobytes()], pa.binary())})
+            {"part": pa.array([number]), "cell": pa.array([cell], pa.int32()), "keys": pa.array([squeeze(keys)], pa.binary()),
+             "counts": pa.array([squeeze(counts)], pa.binary())})
 
     now, held, waiting = None, [], 0
 
@@ -190,7 +201,7 @@ def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if held:
                 yield row(*now, *total())
             now, held, waiting = (number, cell), [], 0
-        held.append((np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int64)))
+        held.append((unsqueeze(keys, np.uint64), unsqueeze(counts, np.int64)))
         waiting += len(held[-1][0])
         if waiting > MERGE_ROWS + len(held[0][0]):
             held, waiting = [total()], 0
@@ -207,7 +218,7 @@ def short_contexts(cells: DataFrame) -> Followers | None:
     """The contexts that all cells share; at most 2^24 sequences. None without any text."""
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, keys, counts in _rows(batches):
-            grams, counts = add_up(np.frombuffer(keys, np.uint64) & _mask(SHARED_ORDER), np.frombuffer(counts, np.int64))
+            grams, counts = add_up(unsqueeze(keys, np.uint64) & _mask(SHARED_ORDER), unsqueeze(counts, np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "count"])
 
     rows = (cells.where(F.col("cell") < CELLS).mapInArrow(shorten, "gram long, count long")
@@ -223,16 +234,16 @@ def answer(shared: Followers | None):
     The cell's own row comes first, then those of the parts that ask.
     """
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, cell, asked, counts in _rows(batches):
-            asked = np.frombuffer(asked, np.uint64)
+        for part, cell, packed, counts in _rows(batches):
+            asked = unsqueeze(packed, np.uint64)
             if part is None:
-                keys, values = asked, np.frombuffer(counts, np.int64)
+                keys, values = asked, unsqueeze(counts, np.int64)
                 if cell < CELLS:
                     values = np.log10(trie(keys, values, SHARED_ORDER + 1, ORDER, shared).chance()).astype(np.float32)
                 continue
-            found = values[np.searchsorted(keys, asked)].tobytes()
+            found = squeeze(values[np.searchsorted(keys, asked)])
             yield pa.RecordBatch.from_pydict({
-                "part": pa.array([part]), "cell": pa.array([cell], pa.int32()), "keys": pa.array([asked.tobytes()], pa.binary()),
+                "part": pa.array([part]), "cell": pa.array([cell], pa.int32()), "keys": pa.array([packed], pa.binary()),
                 "counts": pa.array([found], pa.binary())})
 
     return look_up
@@ -242,9 +253,10 @@ class Lookup:
     """Values by 64-bit key, found by bisection of the hashes from their leading bits."""
 
     def __init__(self, rows: list[tuple[bytes, bytes]], kind: type):
-        keys = np.frombuffer(b"".join(k for k, _ in rows), np.uint64)
+        keys = np.concatenate([np.zeros(0, np.uint64), *(unsqueeze(k, np.uint64) for k, _ in rows)])
+        values = np.concatenate([np.zeros(0, kind), *(unsqueeze(v, kind) for _, v in rows)])
         order = np.argsort(keys)
-        self.keys, self.values = keys[order], np.frombuffer(b"".join(v for _, v in rows), kind)[order]
+        self.keys, self.values = keys[order], values[order]
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         distinct, place = np.unique(keys, return_inverse=True)
@@ -292,7 +304,7 @@ def score_texts(docs: DataFrame, learnt: Column) -> DataFrame:
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, _, counts in _rows(batches):
-            counts = np.frombuffer(counts, np.int64)
+            counts = unsqueeze(counts, np.int64)
             yield pa.RecordBatch.from_arrays([pa.array([counts.sum()]), pa.array([np.count_nonzero(counts)])], ["n", "v"])
 
     n_words, kinds = cells.where(F.col("cell") >= CELLS).mapInArrow(sums, "n long, v long").agg(F.sum("n"), F.sum("v")).first()
