@@ -86,3 +86,33 @@ SELECT CAST(tran_date AS DATE) AS tran_day, count(*)::BIGINT AS payment_count,
 FROM (SELECT DISTINCT tran_id, tran_date, tran_status FROM payments)
 GROUP BY 1
 """
+
+
+def restated_bank_totals(payments: DataFrame) -> DataFrame:
+    """Per day and bank with late successes: the total as first reported and as it is now.
+
+    A day is reported at 06:00 on the next one. A payment is late if one with a smaller id,
+    and so recorded before it, is dated that time or later.
+    """
+    rows = saved(distinct_copies(payments, ["tran_id", "tran_date", "tran_status", "tran_to_bank", "tran_amount", "tran_charges"]))
+    reported = F.to_date("tran_date").cast("timestamp_ntz") + F.expr("INTERVAL 30 HOURS")
+    late = F.coalesce(F.col("_latest_before") >= reported, F.lit(False))
+    dated = (running_max_before(rows, "tran_id", "tran_date", "_latest_before")
+             .where((F.col("tran_status") == "S") & F.col("tran_date").isNotNull()).withColumn("_late", late))
+    value = F.col("tran_amount") + F.col("tran_charges")
+    return (dated.groupBy(F.to_date("tran_date").alias("tran_day"), F.col("tran_to_bank").alias("bank_name"))
+            .agg(F.count_if("_late").alias("late_count"), F.sum(F.when(~F.col("_late"), value)).alias("reported_total"),
+                 F.sum(F.when(F.col("_late"), value)).alias("late_total"), F.sum(value).alias("restated_total"))
+            .where(F.col("late_count") > 0))
+
+
+RESTATED_BANK_TOTALS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payments),
+r AS (SELECT *, coalesce(max(tran_date) OVER (ORDER BY tran_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        >= CAST(tran_date AS DATE) + INTERVAL 30 HOURS, false) AS late FROM p)
+SELECT CAST(tran_date AS DATE) AS tran_day, tran_to_bank AS bank_name, count(*) FILTER (late) AS late_count,
+  CAST(sum(tran_amount + tran_charges) FILTER (NOT late) AS DECIMAL(31,2)) AS reported_total,
+  CAST(sum(tran_amount + tran_charges) FILTER (late) AS DECIMAL(31,2)) AS late_total,
+  CAST(sum(tran_amount + tran_charges) AS DECIMAL(31,2)) AS restated_total
+FROM r WHERE tran_status = 'S' AND tran_date IS NOT NULL GROUP BY 1, 2 HAVING count(*) FILTER (late) > 0
+"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from remitlake.operators.numbering import dense_number
 from remitlake.schemas import BANK_COLUMNS
 
-_VALUES = {  # master column <- feed field
+FEED_FIELDS = {  # master column <- feed field
     "bank_address": "bank_address",
     "phone_no_1": "phone_no_1",
     "phone_no_2": "phone_no_2",
@@ -50,7 +50,7 @@ def upsert_banks(banks: DataFrame, feed: DataFrame, with_change: bool = False) -
     order = _line_order(feed)
     latest = (feed.withColumn("_order", order)
               .groupBy("bank_name")
-              .agg(F.max_by(F.struct(*[F.col(f).alias(f) for f in _VALUES.values()]),
+              .agg(F.max_by(F.struct(*[F.col(f).alias(f) for f in FEED_FIELDS.values()]),
                             F.col("_order")).alias("_feed"),
                    F.min("_order").alias("_first")))
     master = banks.select(*BANK_COLUMNS).withColumn("_in_master", F.lit(True))
@@ -59,12 +59,12 @@ def upsert_banks(banks: DataFrame, feed: DataFrame, with_change: bool = False) -
     kept = joined.select(
         "bank_id", "bank_name",
         *[F.when(matched, F.col(f"_feed.{src}")).otherwise(F.col(dst)).alias(dst)
-          for dst, src in _VALUES.items()],
+          for dst, src in FEED_FIELDS.items()],
         F.when(matched, F.lit("updated")).otherwise(F.lit("untouched")).alias("change"))
     new_names = latest.join(master.select("bank_name"), "bank_name", "left_anti")
     inserted = dense_number(new_names, "_first", "bank_id", start=_first_new_id(banks)).select(
         "bank_id", "bank_name",
-        *[F.col(f"_feed.{src}").alias(dst) for dst, src in _VALUES.items()],
+        *[F.col(f"_feed.{src}").alias(dst) for dst, src in FEED_FIELDS.items()],
         F.lit("inserted").alias("change"))
     result = kept.unionByName(inserted)
     return result if with_change else result.drop("change")
@@ -134,14 +134,14 @@ def master_versions(banks: DataFrame, feed: DataFrame, versions: list,
                  .withColumn("version", F.explode(F.filter(
                      dates, lambda d: (d >= F.col("feed_date"))
                      & (F.col("_until").isNull() | (d < F.col("_until"))))))
-                 .select("version", "bank_name", *[F.col(f).alias(f"_{f}") for f in _VALUES.values()]))
+                 .select("version", "bank_name", *[F.col(f).alias(f"_{f}") for f in FEED_FIELDS.values()]))
     master = banks.select(*BANK_COLUMNS)
     base = master.withColumn("version", F.explode(dates))
     matched = F.col("_matched").isNotNull()
     kept = (base.join(effective.withColumn("_matched", F.lit(True)), ["version", "bank_name"], "left")
             .select("version", "bank_id", "bank_name",
                     *[F.when(matched, F.col(f"_{src}")).otherwise(F.col(dst)).alias(dst)
-                      for dst, src in _VALUES.items()]))
+                      for dst, src in FEED_FIELDS.items()]))
     firsts = (feed.withColumn("_order", order).groupBy("bank_name").agg(F.min("_order").alias("_first"))
               .join(master.select("bank_name"), "bank_name", "left_anti"))
     if known is None:
@@ -153,5 +153,5 @@ def master_versions(banks: DataFrame, feed: DataFrame, versions: list,
                .union(firsts.join(known, "bank_name").select("bank_name", "bank_id")))
     inserted = effective.join(ids, "bank_name", "inner").select(
         "version", "bank_id", "bank_name",
-        *[F.col(f"_{src}").alias(dst) for dst, src in _VALUES.items()])
+        *[F.col(f"_{src}").alias(dst) for dst, src in FEED_FIELDS.items()])
     return kept.unionByName(inserted)

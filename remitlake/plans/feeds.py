@@ -108,3 +108,9 @@ def bank_master_history(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(None).cast("date").alias("feed_date"), *banks.columns)
     return master_versions(banks, accepted, dates).withColumnRenamed("version", "feed_date") \
         .select("feed_date", *banks.columns)
+
+
+def bank_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each bank's details, with the dates it was in force."""
+    from remitlake.operators.bank_history import bank_change_history as history
+    return history(read_table(spark, folder, "banks"), bank_feed_accepted(spark, folder))

@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlake.functions.dates import DateLike
-from remitlake.operators import dedup, estimates, reports, routing, totals
+from remitlake.operators import (
+    arrivals, bank_history, dedup, estimates, reports, routing, samples, statements, totals)
+from remitlake.plans import feeds
 from remitlake.session import saved
 from remitlake.sources.tables import read_table
 
@@ -126,11 +128,29 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Payments recorded after a payment of a later day, and how late they are."""
-    from remitlake.operators import arrivals
     return arrivals.late_arrivals(_payments(spark, folder))
 
 
 def daily_split_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: payments, routed S/F/P rows and unrouted rows."""
-    from remitlake.operators import arrivals
     return arrivals.daily_split_reconciliation(_payments(spark, folder))
+
+
+def account_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's successful payments in order, with the running balance."""
+    return statements.account_statements(_payments(spark, folder), read_table(spark, folder, "accounts"))
+
+
+def restated_bank_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily bank totals that late payments changed, before and after."""
+    return arrivals.restated_bank_totals(_payments(spark, folder))
+
+
+def audit_sample(spark: SparkSession, folder: str, n: int = 20, seed: int = 42) -> DataFrame:
+    """A repeatable random sample of n payments per receiving bank and status."""
+    return samples.audit_sample(_payments(spark, folder), n, seed)
+
+
+def payment_bank_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payment with its receiving bank's details as they were when it was made."""
+    return bank_history.payment_bank_details(_payments(spark, folder), feeds.bank_change_history(spark, folder))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from remitlake.operators import arrivals, dedup, reports, routing, totals
+from remitlake.operators import arrivals, dedup, reports, routing, statements, totals
 from remitlake.plans import payments as jobs
 from tests.oracle import assert_matches_sql
 
@@ -29,6 +29,8 @@ CASES = [
     (jobs.bank_detail_lines, reports.BANK_DETAIL_LINES_SQL),
     (jobs.late_arrivals, arrivals.LATE_ARRIVALS_SQL),
     (jobs.daily_split_reconciliation, arrivals.DAILY_SPLIT_RECONCILIATION_SQL),
+    (jobs.account_statements, statements.ACCOUNT_STATEMENTS_SQL),
+    (jobs.restated_bank_totals, arrivals.RESTATED_BANK_TOTALS_SQL),
 ]
 
 
