@@ -36,6 +36,7 @@ from remitlake.schemas import (
     MODULE_SPLIT, MODULE_TOTALS, PAYMENT_COLUMNS, PAYMENTS, ROUTED_STATUSES, TOTALS_HEADER)
 from remitlake.session import saved, shared_dir
 from remitlake.sources import feed, files
+from remitlake.sources.payments_table import read_payments
 from remitlake.sources.store import Store
 from remitlake.sources.tables import read_table
 
@@ -64,11 +65,14 @@ def _day_unit(day: dt.date) -> str:
 
 @dataclass
 class DailyClose:
-    """The close over the tables in ``source`` with its outputs under ``root``."""
+    """The close over the tables in ``source`` with its outputs under ``root``.
+
+    With ``recorded`` it also covers the payments that were recorded under ``root``."""
 
     spark: SparkSession
     source: str
     root: str
+    recorded: bool = False
     _store: Store = field(init=False)
 
     def __post_init__(self):
@@ -85,7 +89,11 @@ class DailyClose:
         return f"{self.root}/error_log"
 
     def payments(self) -> DataFrame:
-        return read_table(self.spark, self.source, "payments")
+        rows = read_table(self.spark, self.source, "payments").select(*PAYMENT_COLUMNS)
+        if self.recorded:
+            for path in self.store.committed("payments").values():
+                rows = rows.unionByName(read_payments(self.spark, f"{path}/accepted").select(*PAYMENT_COLUMNS))
+        return rows
 
     def feed_lines(self) -> DataFrame:
         return read_table(self.spark, self.source, "bank_feed_lines")

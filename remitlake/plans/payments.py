@@ -4,10 +4,11 @@ estimates and data-quality listings."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from remitlake.functions.dates import DateLike
 from remitlake.operators import (
-    arrivals, bank_history, dedup, estimates, reports, routing, samples, statements, totals)
+    arrivals, bank_history, dedup, estimates, reports, routing, samples, statements, suggestions, totals)
 from remitlake.plans import feeds
 from remitlake.session import saved
 from remitlake.sources.tables import read_table
@@ -154,3 +155,19 @@ def audit_sample(spark: SparkSession, folder: str, n: int = 20, seed: int = 42)
 def payment_bank_details(spark: SparkSession, folder: str) -> DataFrame:
     """Every payment with its receiving bank's details as they were when it was made."""
     return bank_history.payment_bank_details(_payments(spark, folder), feeds.bank_change_history(spark, folder))
+
+
+def name_suggestions(spark: SparkSession, folder: str, max_edits: int = 2) -> DataFrame:
+    """For every type or bank name in use that no master row has, the name probably meant."""
+    requests = read_table(spark, folder, "payment_requests")
+
+    def uses(kind: str, rows: DataFrame, key: str, name: str) -> DataFrame:
+        return (rows.select(key, F.col(name).alias("name")).distinct().groupBy(F.lit(kind).alias("kind"), "name")
+                .agg(F.count(F.lit(1)).alias("use_count")))
+
+    used = (uses("type", requests, "request_id", "tran_type").unionByName(uses("bank", requests, "request_id", "to_bank"))
+            .unionByName(uses("bank", _payments(spark, folder), "tran_id", "tran_to_bank"))
+            .groupBy("kind", "name").agg(F.sum("use_count").alias("use_count")))
+    master = (read_table(spark, folder, "tran_types").select(F.lit("type").alias("kind"), F.col("type_name").alias("name"))
+              .unionByName(read_table(spark, folder, "banks").select(F.lit("bank").alias("kind"), F.col("bank_name").alias("name"))))
+    return suggestions.suggest_names(saved(used), master, max_edits)

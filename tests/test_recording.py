@@ -15,6 +15,7 @@ CASES = [
     (jobs.unknown_type_requests, recording.UNKNOWN_TYPE_REQUESTS_SQL),
     (jobs.record_notifications, recording.RECORD_NOTIFICATIONS_SQL),
     (jobs.record_notification_rejects, recording.RECORD_NOTIFICATION_REJECTS_SQL),
+    (jobs.notify_payers, recording.NOTIFY_PAYERS_SQL),
     (jobs.notification_contact_gaps, recording.NOTIFICATION_CONTACT_GAPS_SQL),
     (jobs.account_no_duplicates, dedup.ACCOUNT_NO_DUPLICATES_SQL),
     (jobs.payment_type_orphans, validation.PAYMENT_TYPE_ORPHANS_SQL),
