@@ -84,34 +84,41 @@ def list_keys(word: str, frequent: dict[str, int]) -> list[str]:
     return keys
 
 
+def letter_bits(word: str) -> int:
+    """One of 64 bits for each letter of a word, another when it comes again; an edit changes at most two."""
+    bits, seen = 0, {}
+    for letter in word:
+        seen[letter] = seen.get(letter, 0) + 1
+        bits |= 1 << (ord(letter) + 27 * seen[letter]) % 64
+    return bits - (bits >> 63 << 64)
+
+
 def index(words: DataFrame, frequent: dict[str, int]) -> DataFrame:
-    """word, n and key for every list that holds the word."""
+    """word, n, size, bits and key for every list that holds the word."""
     def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [list_keys(word, frequent) for word in batch.column("word").to_pylist()]
+            words = batch.column("word").to_pylist()
+            keys = [list_keys(word, frequent) for word in words]
             rows = pa.array([i for i, own in enumerate(keys) for _ in own], pa.int64())
-            yield pa.RecordBatch.from_arrays([*(column.take(rows) for column in batch.columns),
-                                              pa.array([key for own in keys for key in own], pa.string())], ["word", "n", "key"])
+            columns = [*batch.columns, pa.array(map(len, words), pa.int32()), pa.array(map(letter_bits, words), pa.int64())]
+            yield pa.RecordBatch.from_arrays([*(column.take(rows) for column in columns),
+                                              pa.array([key for own in keys for key in own], pa.string())],
+                                             ["word", "n", "size", "bits", "key"])
 
-    return words.select("word", "n").mapInArrow(decompose, "word string, n long, key string")
+    return words.select("word", "n").mapInArrow(decompose, "word string, n long, size int, bits long, key string")
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """word, near and near_n for all pairs of words one edit apart, both ways."""
     entries = saved(index(words, frequent_grams(words)))
-    one = entries.select("key", F.col("word").alias("a"), F.col("n").alias("a_n"), F.char_length("word").alias("a_size"))
-    two = entries.select("key", F.col("word").alias("b"), F.col("n").alias("b_n"), F.char_length("word").alias("b_size"))
-    # one edit leaves the first half as it is or the second; cheaper to see than the distance
-    size = F.least("a_size", "b_size")
-    half = F.floor(size / 2).cast("int")
-    alike = ((F.col("a") < F.col("b")) & (F.abs(F.col("a_size") - F.col("b_size")) <= 1)
-             & ((F.left("a", half) == F.left("b", half)) | (F.right("a", size - half) == F.right("b", size - half))))
-    pairs = saved(one.join(two, "key").where(alike).where(F.levenshtein("a", "b", 1) == 1)
-                  .select("a", "a_n", "b", "b_n").distinct())
+    one, two = (entries.select("key", *(F.col(c).alias(f"{side}_{c}") for c in ("word", "n", "size", "bits"))) for side in "ab")
+    # most pairs in a list differ in more letters than an edit changes, which is cheap to see
+    alike = ((F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= 2) & (F.abs(F.col("a_size") - F.col("b_size")) <= 1)
+             & (F.col("a_word") < F.col("b_word")) & (F.levenshtein("a_word", "b_word", 1) == 1))
+    pairs = saved(one.join(two, (one["key"] == two["key"]) & alike).select("a_word", "a_n", "b_word", "b_n").distinct())
     discard(entries)
-    return pairs.select(F.explode(F.array(
-        F.struct(F.col("a").alias("word"), F.col("b").alias("near"), F.col("b_n").alias("near_n")),
-        F.struct(F.col("b").alias("word"), F.col("a").alias("near"), F.col("a_n").alias("near_n")))).alias("r")).select("r.*")
+    sides = [F.struct(F.col(f"{a}_word").alias("word"), F.col(f"{b}_word").alias("near"), F.col(f"{b}_n").alias("near_n")) for a, b in ("ab", "ba")]
+    return pairs.select(F.explode(F.array(*sides)).alias("r")).select("r.*")
 
 
 def roots(forms: DataFrame) -> DataFrame:
