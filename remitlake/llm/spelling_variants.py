@@ -33,8 +33,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def letter_runs(docs: DataFrame) -> DataFrame:
     """doc_id and run: each run of Latin letters of each text, with A to Z lower-cased."""
-    runs = F.regexp_extract_all(F.col("text").cast("string"), F.lit("[A-Za-z\\u00C0-\\u00FF]+"), F.lit(0))
-    return docs.select("doc_id", F.explode(runs).alias("run")).select("doc_id", F.translate("run", UPPER, LOWER).alias("run"))
+    text = F.translate(F.col("text").cast("string"), UPPER, LOWER)
+    return docs.select("doc_id", F.explode(F.regexp_extract_all(text, F.lit("[a-z\\u00C0-\\u00FF]+"), F.lit(0))).alias("run"))
 
 
 def with_slips() -> Column:
@@ -50,9 +50,13 @@ def frequent_grams(words: DataFrame) -> dict[str, int]:
     """Grams held by more than 1 in FREQUENT_GRAMS of all places, with their counts."""
     marked = F.concat(F.lit("^"), F.col("word"), F.lit("$"))
     places = words.agg(F.sum(F.char_length("word") + 2)).first()[0] or 0
-    grams = [F.transform(F.sequence(F.lit(1), F.char_length("word") + 3 - size), lambda at, size=size: F.substring(marked, at, F.lit(size)))
-             for size in range(SHORTEST, LONGEST + 1)]
-    found = (words.select(F.explode(F.flatten(F.array(*grams))).alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+
+    def all_of(size: int) -> Column:
+        places = F.sequence(F.lit(1), F.char_length("word") + 3 - size)
+        return F.transform(places, lambda at: F.substring(marked, at, F.lit(size)))
+
+    grams = F.flatten(F.array(*map(all_of, range(SHORTEST, LONGEST + 1))))
+    found = (words.select(F.explode(grams).alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
              .where(F.col("n") > places // FREQUENT_GRAMS + 1).toArrow())
     return dict(zip(found.column("gram").to_pylist(), found.column("n").to_pylist()))
 
@@ -160,8 +164,9 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     A null or empty text has none, repeated rows count again, and other columns are ignored.
     """
-    words = letter_runs(docs).select(with_slips().alias("word")).where(F.char_length("word") >= MIN_LENGTH)
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_COUNT)
+    long = F.char_length("run") >= MIN_LENGTH
+    counts = letter_runs(docs).where(long).groupBy(with_slips().alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.where((F.col("n") >= MIN_COUNT) & (F.char_length("word") >= MIN_LENGTH))
 
 
 def document_spellings(spark: SparkSession, folder: str) -> DataFrame:

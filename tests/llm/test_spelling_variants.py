@@ -70,6 +70,13 @@ def test_odd_rows(spark):
     assert word_counts(docs.limit(0)).count() == 0 and group_variants(word_counts(docs.limit(0))).count() == 0
 
 
+def test_frequent_grams_are_counted_at_all_places(spark, monkeypatch):
+    monkeypatch.setattr(spelling_variants, "FREQUENT_GRAMS", 10)
+    words = spark.createDataFrame([(f"abab{x}z",) for x in "cdefghij"], "word string")
+    expected = Counter(m[i:i + n] for m in (f"^abab{x}z$" for x in "cdefghij") for n in range(2, 6) for i in range(len(m) - n + 1))
+    assert spelling_variants.frequent_grams(words) == {g: n for g, n in expected.items() if n > 64 // 10 + 1}
+
+
 def test_words_one_edit_apart_share_a_list():
     frequent = {"^a": 9, "ab": 9, "aba": 9, "abab": 9, "ba": 9, "bab": 9, "baba": 9, "b$": 9}
     for word in ("ababa", "babab", "abcab", "aaaaaaa", "abababab"):
