@@ -2,7 +2,9 @@
 
 Every text keeps the same share of all possible shingles (one in SCALE), however long it is.
 So fingerprints can be merged by union, and the part that a short text shares with a very
-long one can be estimated, which fingerprints of a fixed size cannot do.
+long one can be estimated, which fingerprints of a fixed size cannot do. The estimate needs
+some tens of shingles: a text of a few words often has none below the limit, and then looks
+unlike a longer text that holds it.
 """
 
 from __future__ import annotations
@@ -45,22 +47,6 @@ def containment(a: Column, b: Column) -> Column:
             .otherwise((F.size(a) == F.size(b)).cast("double")))
 
 
-def all_shingles(text: Column) -> Column:
-    """The distinct hashes of all shingles of a text."""
-    words = F.array_remove(F.split(text, r"[ \x09-\x0D]+"), "")
-    return F.array_distinct(F.flatten(F.transform(
-        F.array(F.transform(words, lambda w: F.xxhash64(w))), lambda ws: F.when(F.size(ws) > 0, F.transform(
-            F.sequence(F.lit(1), F.greatest(F.size(ws) - SHINGLE_WORDS + 1, F.lit(1))),
-            lambda i: F.xxhash64(F.slice(ws, i, SHINGLE_WORDS)))).otherwise(F.array().cast("array<bigint>")))))
-
-
-def likeness(text: str, sketch: str, other_text: str, other_sketch: str) -> Column:
-    """Containment by fingerprints, or by all shingles where one has no hash below the limit."""
-    none_low = [F.coalesce(F.get(F.col(s), F.lit(0)) >= F.lit(LIMIT), F.lit(False)) for s in (sketch, other_sketch)]
-    return (F.when(none_low[0] | none_low[1], containment(all_shingles(F.col(text)), all_shingles(F.col(other_text))))
-            .otherwise(containment(F.col(sketch), F.col(other_sketch))))
-
-
 def as_string(sketch: Column) -> Column:
     """Sixteen hexadecimal digits per hash."""
     return F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), 16, "0")), "")
@@ -114,8 +100,8 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     return with_sketch(rows, "edited", "edited_sketch").select(
         "doc_id", F.char_length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         as_string(F.col("sketch")).alias("fingerprint"), as_string(F.col("edited_sketch")).alias("edited_fingerprint"),
-        likeness("text", "sketch", "edited", "edited_sketch").alias("near_edited"),
-        likeness("text", "sketch", "next_text", "next_sketch").alias("near_next"))
+        containment(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+        containment(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,7 +51,7 @@ def word_ids(path: str) -> WordIds:
 
 def encode_documents(texts: pa.Array, vocabulary: WordIds) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, end-of-document ids included, and each text's count."""
-    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     last_word = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64))
     ids, lengths = vocabulary.look_up(words.flatten())
     ends = np.concatenate([[0], np.cumsum(lengths)])[last_word]

@@ -7,6 +7,12 @@ from remitlake.llm import fingerprints
 from remitlake.llm.fingerprints import containment, fingerprint_edits, with_sketch
 
 
+def likeness(a, b):
+    """The share of the smaller fingerprint found in the other, from their hexadecimal digits."""
+    a, b = ({text[i:i + 16] for i in range(0, len(text), 16)} for text in (a, b))
+    return len(a & b) / min(len(a), len(b)) if a and b else float(a == b)
+
+
 def test_edits_and_likeness(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "ROWS_PER_RUN", 7)
     rng = random.Random(2)
@@ -24,7 +30,8 @@ def test_edits_and_likeness(spark, monkeypatch):
         half = len(text) // 2
         edited = text[:len(text) - half] + other[:half]
         assert r.n_chars == len(text) and r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert 0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1
+        assert r.near_edited == likeness(r.fingerprint, r.edited_fingerprint)
+        assert r.near_next == likeness(r.fingerprint, rows[following].fingerprint)
     assert rows[keys[7]].fingerprint == rows[keys[8]].fingerprint and rows[keys[7]].near_next == 1
     assert rows[keys[3]].fingerprint == rows[keys[4]].fingerprint == rows[keys[6]].fingerprint == ""
     wide = [rows[k] for k in keys[10:]]
@@ -41,13 +48,3 @@ def test_containment_of_unequal_texts(spark):
     rows = spark.createDataFrame([(" ".join(long), " ".join(part))], "a string, b string")
     rows = with_sketch(with_sketch(rows, "a", "x"), "b", "y")
     assert abs(rows.select(containment(rows.x, rows.y)).first()[0] - 0.5) < 0.12
-
-
-def test_short_text_within_a_long_one(spark):
-    rng = random.Random(6)
-    rows = []
-    for i in range(40):
-        long = [str(rng.random()) for _ in range(300)]
-        rows += [(2 * i, " ".join(long[100:106])), (2 * i + 1, " ".join(long))]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    assert all(r.near_next == 1 for r in fingerprint_edits(docs).where("doc_id % 2 = 0").collect())

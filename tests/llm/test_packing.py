@@ -8,7 +8,8 @@ from tokenizers import Tokenizer
 from remitlake.llm.packing import VOCABULARY, pack, write_buckets
 
 TEXTS = ["The cat's  hat, don't... ＡＢＣ ß İstanbul é á\n\t#x1\x1cy z   1234", None, "", " \n ",
-         "same text", "same text", "<|endoftext|> in a text", "word " * 9000, "x" * 3000, "de là Ёлка 中文字 \U0001f600\U0001f600!"]
+         "same text", "same text", "<|endoftext|> in a text", "word " * 9000, "x" * 3000, "de là Ёлка 中文字 \U0001f600\U0001f600!",
+         "Y\u030a T\u0308 J\u030c W\u030a composed before they are lower-cased"]
 
 
 def test_pieces_hold_every_id_once(spark, tmp_path):
