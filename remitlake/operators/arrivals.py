@@ -88,17 +88,22 @@ GROUP BY 1
 """
 
 
-def restated_bank_totals(payments: DataFrame) -> DataFrame:
-    """Per day and bank with late successes: the total as first reported and as it is now.
+def with_lateness(payments: DataFrame, out_col: str) -> DataFrame:
+    """Tell in ``out_col`` which payments were recorded after their day's reports were written.
 
     A day is reported at 06:00 on the next one. A payment is late if one with a smaller id,
     and so recorded before it, is dated that time or later.
     """
-    rows = saved(distinct_copies(payments, ["tran_id", "tran_date", "tran_status", "tran_to_bank", "tran_amount", "tran_charges"]))
     reported = F.to_date("tran_date").cast("timestamp_ntz") + F.expr("INTERVAL 30 HOURS")
-    late = F.coalesce(F.col("_latest_before") >= reported, F.lit(False))
-    dated = (running_max_before(rows, "tran_id", "tran_date", "_latest_before")
-             .where((F.col("tran_status") == "S") & F.col("tran_date").isNotNull()).withColumn("_late", late))
+    return (running_max_before(payments, "tran_id", "tran_date", "_latest_before")
+            .withColumn(out_col, F.coalesce(F.col("_latest_before") >= reported, F.lit(False))).drop("_latest_before"))
+
+
+def restated_bank_totals(payments: DataFrame) -> DataFrame:
+    """Per day and bank with late successes (see :func:`with_lateness`): the total as first
+    reported and as it is now."""
+    rows = saved(distinct_copies(payments, ["tran_id", "tran_date", "tran_status", "tran_to_bank", "tran_amount", "tran_charges"]))
+    dated = with_lateness(rows, "_late").where((F.col("tran_status") == "S") & F.col("tran_date").isNotNull())
     value = F.col("tran_amount") + F.col("tran_charges")
     return (dated.groupBy(F.to_date("tran_date").alias("tran_day"), F.col("tran_to_bank").alias("bank_name"))
             .agg(F.count_if("_late").alias("late_count"), F.sum(F.when(~F.col("_late"), value)).alias("reported_total"),

@@ -8,6 +8,7 @@ Every file is then written by one task in line order and renamed to its name.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from remitlake.functions.dates import DateLike, file_stamp, report_date_text
 from remitlake.functions.text import csv_field, csv_line, decimal_text
 from remitlake.operators.numbering import dense_number
+from remitlake.operators.totals import success_total
 from remitlake.schemas import DETAIL_HEADER, PAYMENT_COLUMNS, STATUS_WORDS, TOTALS_HEADER
 from remitlake.sources import files
 
@@ -24,14 +26,14 @@ def totals_file_name(run_date: DateLike) -> str:
     return f"DAILY_BANK_AMOUNT_RPT_{file_stamp(run_date)}.CSV"
 
 
-def detail_file_name(bank: Column, status: Column, run_date: DateLike) -> Column:
+def detail_file_name(bank: Column, status: Column, run_date: DateLike | Column) -> Column:
     """``<bank>_<SUCCESS|FAILURE|PENDING>_TRAN_DTLS_<stamp>.CSV``; empty bank part for
     a null bank."""
+    stamp = F.date_format(run_date, "dd_MM_yyyy") if isinstance(run_date, Column) else F.lit(file_stamp(run_date))
     word = F.lit(None).cast("string")
     for code, name in STATUS_WORDS.items():
         word = F.when(status == code, F.lit(name)).otherwise(word)
-    return F.concat(F.coalesce(bank, F.lit("")), F.lit("_"), word,
-                    F.lit(f"_TRAN_DTLS_{file_stamp(run_date)}.CSV"))
+    return F.concat(F.coalesce(bank, F.lit("")), F.lit("_"), word, F.lit("_TRAN_DTLS_"), stamp, F.lit(".CSV"))
 
 
 def report_manifest(routed: DataFrame, run_date: DateLike) -> DataFrame:
@@ -95,12 +97,41 @@ def daily_totals_report_lines(totals: DataFrame, run_date: DateLike) -> DataFram
     body = totals.select(
         F.lit(name).alias("file_name"),
         (F.row_number().over(order) + 1).cast("long").alias("line_no"),
-        csv_line(csv_field("bank_name"), decimal_text("total_tran_amount")).alias("line"))
+        total_line().alias("line"))
     header = totals.sparkSession.createDataFrame(
         [(name, 1, TOTALS_HEADER)], "file_name string, line_no long, line string")
     return header.unionByName(body)
 
 
+def total_line() -> Column:
+    """One bank's total as a CSV line."""
+    return csv_line(csv_field("bank_name"), decimal_text("total_tran_amount"))
+
+
+def dated_totals(routed: DataFrame) -> DataFrame:
+    """Each bank's total and its report file, for the routed rows of many run dates (``run_date``)."""
+    name = F.concat(F.lit("DAILY_BANK_AMOUNT_RPT_"), F.date_format("run_date", "dd_MM_yyyy"), F.lit(".CSV"))
+    return (routed.where(F.col("tran_status") == "S")
+            .groupBy("run_date", F.col("tran_to_bank").alias("bank_name"))
+            .agg(success_total().alias("total_tran_amount")).withColumn("file_name", name))
+
+
+def dated_details(routed: DataFrame) -> DataFrame:
+    """The routed rows of many run dates (``run_date``), each with its detail file."""
+    return routed.withColumn("file_name", detail_file_name(
+        F.col("tran_to_bank"), F.col("tran_status"), F.col("run_date")))
+
+
+def dated_lines(routed: DataFrame, run_dates: list[dt.date]) -> DataFrame:
+    """Every line of every report file of ``run_dates``, in no order: file_name and line."""
+    details = dated_details(routed)
+    headers = routed.sparkSession.createDataFrame(
+        [(totals_file_name(r), TOTALS_HEADER) for r in run_dates], "file_name string, line string")
+    return (headers.unionByName(dated_totals(routed).select("file_name", total_line().alias("line")))
+            .unionByName(details.select("file_name").distinct().withColumn("line", F.lit(DETAIL_HEADER)))
+            .unionByName(details.where(F.col("tran_to_bank").isNotNull()).select("file_name", detail_line().alias("line"))))
+
+
 _UNSAFE = re.compile(r"[%/\\:\x00-\x1f\x7f]")
 
 

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from remitlake.functions.dates import DateLike, as_date, date_range, ntz_literal
-from remitlake.functions.text import csv_field, csv_line, decimal_text
 from remitlake.operators import reports, totals
 from remitlake.operators.errors import logged
 from remitlake.operators.numbering import dense_number
@@ -67,12 +66,14 @@ def _day_unit(day: dt.date) -> str:
 class DailyClose:
     """The close over the tables in ``source`` with its outputs under ``root``.
 
-    With ``recorded`` it also covers the payments that were recorded under ``root``."""
+    With ``recorded`` it also covers the payments that were recorded under ``root``. With
+    ``given`` it covers those payments instead of the table's."""
 
     spark: SparkSession
     source: str
     root: str
     recorded: bool = False
+    given: DataFrame | None = None
     _store: Store = field(init=False)
 
     def __post_init__(self):
@@ -89,7 +90,8 @@ class DailyClose:
         return f"{self.root}/error_log"
 
     def payments(self) -> DataFrame:
-        rows = read_table(self.spark, self.source, "payments").select(*PAYMENT_COLUMNS)
+        rows = read_table(self.spark, self.source, "payments") if self.given is None else self.given
+        rows = rows.select(*PAYMENT_COLUMNS)
         if self.recorded:
             for path in self.store.committed("payments").values():
                 rows = rows.unionByName(read_payments(self.spark, f"{path}/accepted").select(*PAYMENT_COLUMNS))
@@ -203,54 +205,48 @@ class DailyClose:
     # -- reports ----------------------------------------------------------------------
 
     def _publish(self, step: str, run_dates: list[dt.date], lines: DataFrame,
-                 manifest: list[tuple[dt.date, str, str, int]]) -> None:
+                 manifest: list[tuple[dt.date, str, str, int]], keep: bool) -> None:
         """Write report lines as named files and commit one unit per run date.
 
-        ``manifest`` rows are (run_date, file_name, kind, data rows)."""
+        ``manifest`` rows are (run_date, file_name, kind, data rows). With ``keep`` the other
+        files of these dates stay as they are and stay listed."""
         attempt = self.store.new_attempt(f"reports_{step}",
                                          f"dates={run_dates[0]}_{run_dates[-1]}")
         published = reports.write_lines(self.spark, lines, [name for _, name, _, _ in manifest], attempt)
         rows = [(r, name, kind, count, published[name]) for r, name, kind, count in manifest]
+        if keep:
+            rows += [tuple(r) for r in self.outputs(run_dates, (step,)).collect() if r["file_name"] not in published]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1) \
             .write.mode("errorifexists").parquet(f"{attempt}/_manifest")
         self.store.commit_many(f"reports_{step}", [(_unit(r), f"{attempt}/_manifest")
                                                    for r in run_dates])
 
-    def write_totals(self, run_dates: list[dt.date]) -> None:
+    def write_totals(self, run_dates: list[dt.date], keep: bool = False) -> None:
         """DAILY_BANK_AMOUNT_RPT_<stamp>.CSV for each run date, header only when the
         day has no successes."""
         days = [r - dt.timedelta(days=1) for r in run_dates]
         routed = self.routed(days).withColumn("run_date", F.date_add("tran_day", 1))
-        sums = (routed.where(F.col("tran_status") == "S")
-                .groupBy("run_date", F.col("tran_to_bank").alias("bank_name"))
-                .agg(totals.success_total().alias("total_tran_amount")))
-        name = F.concat(F.lit("DAILY_BANK_AMOUNT_RPT_"), F.date_format("run_date", "dd_MM_yyyy"),
-                        F.lit(".CSV"))
+        sums = reports.dated_totals(routed)
         order = Window.partitionBy("run_date").orderBy(F.col("bank_name").asc_nulls_first())
-        body = sums.select(name.alias("file_name"),
-                           (F.row_number().over(order) + 1).cast("long").alias("line_no"),
-                           csv_line(csv_field("bank_name"),
-                                    decimal_text("total_tran_amount")).alias("line"))
+        body = sums.select("file_name", (F.row_number().over(order) + 1).cast("long").alias("line_no"),
+                           reports.total_line().alias("line"))
         headers = self.spark.createDataFrame(
             [(reports.totals_file_name(r), 1, TOTALS_HEADER) for r in run_dates],
             "file_name string, line_no long, line string")
         counts = {r["run_date"]: r["n"] for r in
                   sums.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()}
         manifest = [(r, reports.totals_file_name(r), "totals", counts.get(r, 0)) for r in run_dates]
-        self._publish(STEP_TOTALS, run_dates, headers.unionByName(body), manifest)
+        self._publish(STEP_TOTALS, run_dates, headers.unionByName(body), manifest, keep)
 
-    def write_details(self, run_dates: list[dt.date]) -> None:
+    def write_details(self, run_dates: list[dt.date], only: DataFrame | None = None) -> None:
         """One detail file per status and bank of each day, header-only for a null
-        bank, none for a bank and status without rows."""
+        bank, none for a bank and status without rows. With ``only`` (file_name), just
+        those files are written and the others stay."""
         days = [r - dt.timedelta(days=1) for r in run_dates]
         routed = self.routed(days).withColumn("run_date", F.date_add("tran_day", 1))
-        stamp = F.date_format("run_date", "dd_MM_yyyy")
-        word = F.lit(None).cast("string")
-        for code, text in {"S": "SUCCESS", "F": "FAILURE", "P": "PENDING"}.items():
-            word = F.when(F.col("tran_status") == code, F.lit(text)).otherwise(word)
-        named = routed.withColumn("file_name", F.concat(
-            F.coalesce("tran_to_bank", F.lit("")), F.lit("_"), word, F.lit("_TRAN_DTLS_"),
-            stamp, F.lit(".CSV")))
+        named = reports.dated_details(routed)
+        if only is not None:
+            named = named.join(only, "file_name", "left_semi")
         # an empty bank name and a null one share a file
         manifest = [(r["run_date"], r["file_name"], "detail", r["n"]) for r in
                     named.groupBy("run_date", "file_name").agg(F.count("tran_to_bank").alias("n")).collect()]
@@ -260,24 +256,30 @@ class DailyClose:
         headers = self.spark.createDataFrame([(m[1], 1, DETAIL_HEADER) for m in manifest],
                                              "file_name string, line_no long, line string")
         lines = headers.unionByName(numbered.select("file_name", "line_no", "line"))
-        self._publish(STEP_DETAILS, run_dates, lines, manifest)
+        self._publish(STEP_DETAILS, run_dates, lines, manifest, keep=only is not None)
 
-    def outputs(self, run_dates: list[dt.date]) -> DataFrame:
+    def report_folders(self, run_dates: list[dt.date]) -> list[str]:
+        """The folders that the first close of ``run_dates`` wrote its report files to."""
+        committed = [self.store.committed(f"reports_{step}") for step in (STEP_TOTALS, STEP_DETAILS)]
+        return sorted({paths[_unit(r)].removesuffix("/_manifest")
+                       for paths in committed for r in run_dates if _unit(r) in paths})
+
+    def outputs(self, run_dates: list[dt.date], steps: tuple[str, ...] = (STEP_TOTALS, STEP_DETAILS)) -> DataFrame:
         """The committed report files of ``run_dates``: run_date, file_name, kind,
         row_count and path."""
         own: list[tuple[str, dt.date]] = []
-        for step in (STEP_TOTALS, STEP_DETAILS):
+        for step in steps:
             committed = self.store.committed(f"reports_{step}")
             own += [(committed[_unit(r)], r) for r in run_dates if _unit(r) in committed]
         if not own:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
         # A manifest may list dates that a later attempt has replaced: each date counts
         # only in the manifest committed for it.
-        attempt = F.regexp_extract(F.col("path"), r"/(attempt=[^/]*)/", 1)
+        attempt = F.regexp_extract(F.col("_metadata.file_path"), r"/attempt=([^/]*)/", 1)
         current = self.spark.createDataFrame(
             [(path.split("/attempt=")[1].split("/")[0], r) for path, r in own], "_attempt string, run_date date")
         listed = self.spark.read.schema(MANIFEST_SCHEMA).parquet(*sorted({path for path, _ in own}))
-        return (listed.withColumn("_attempt", F.replace(attempt, F.lit("attempt="), F.lit("")))
+        return (listed.withColumn("_attempt", attempt)
                 .join(F.broadcast(current), ["_attempt", "run_date"], "left_semi")
                 .select("run_date", "file_name", "kind", "row_count", "path"))
 
@@ -314,11 +316,14 @@ class DailyClose:
         return self.outputs(dates)
 
 
+def new_root(spark: SparkSession) -> str:
+    """A new folder in the cluster's shared checkpoint folder."""
+    return f"{shared_dir(spark)}/remitlake-close-{uuid.uuid4().hex[:12]}"
+
+
 def new_close(spark: SparkSession, folder: str, root: str | None = None) -> DailyClose:
-    """A close over the tables in ``folder``; outputs under ``root``, by default a new
-    folder in the cluster's shared checkpoint folder."""
-    root = root or f"{shared_dir(spark)}/remitlake-close-{uuid.uuid4().hex[:12]}"
-    return DailyClose(spark, folder, root)
+    """A close over the tables in ``folder``; outputs under ``root``, by default a new folder."""
+    return DailyClose(spark, folder, root or new_root(spark))
 
 
 DEFAULT_RUN_DATE = "2025-07-16"

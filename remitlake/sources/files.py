@@ -36,6 +36,19 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     return sorted(n for n in names if n.endswith(suffix) and not n.startswith(("_", ".")))
 
 
+def list_names(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """Names of all files directly in ``folder`` with this ending, also those that Spark passes over."""
+    fs, p = _fs_and_path(spark, folder)
+    return sorted(name for name in (s.getPath().getName() for s in fs.listStatus(p) if s.isFile()) if name.endswith(suffix))
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file as a stream."""
+    (source_fs, source_path), (target_fs, target_path) = _fs_and_path(spark, source), _fs_and_path(spark, target)
+    spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        source_fs, source_path, target_fs, target_path, False, spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     fs, p = _fs_and_path(spark, folder)
     if not fs.exists(p):
