@@ -38,6 +38,7 @@ COUNTER_BITS = 20
 COUNTER_BLOCKS = 64
 FREQUENT = 50
 SALTS = 16
+ID_BITS = 26
 SINGLE, COMBINED, WHOLE = 0, 1, 2
 ENTRIES = "kind int, classes int, entry bigint, salt int, doc_id bigint, size int, rest int"
 
@@ -221,6 +222,22 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return links
 
 
+def _likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop most documents that are not among ids, so that their texts need no shuffle.
+
+    The ids set bits of a bitmap of 2^ID_BITS bits, 8 MB at every size of the input, which is
+    broadcast. The more ids there are, the more other documents stay; none of the ids is lost.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << ID_BITS)) + 1
+    bitmap = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    position = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), position % 8)) % 2 == 1
+    return (docs.join(F.broadcast(bitmap), F.bitmap_bucket_number(place) == F.col("bucket"))
+            .where(is_set).select("doc_id", "text"))
+
+
 def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
@@ -230,7 +247,9 @@ def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.astype(np.int64)))],
                 names=["doc_id", "shingles"])
 
-    return (docs.join(ids, "doc_id", "left_semi").mapInArrow(run, "doc_id bigint, shingles array<bigint>")
+    ids = saved(ids)
+    single = _likely_among(docs, ids).dropDuplicates(["doc_id"])
+    return (single.join(ids, "doc_id", "left_semi").mapInArrow(run, "doc_id bigint, shingles array<bigint>")
             .withColumn("shingles", F.array_distinct("shingles")))
 
 
@@ -254,7 +273,9 @@ def across_groups(index: DataFrame, groups: DataFrame) -> DataFrame:
     names = ("doc_id", "size", "rest", "classes")
     met = a.join(b, same_entry & (F.col("a.group") != F.col("b.group")) & once & suits).select(
         *_met(F.col("a.kind"), tuple(F.col(f"a.{n}") for n in names), tuple(F.col(f"b.{n}") for n in names)))
-    return _promising(met)
+    pairs = saved(_promising(met))
+    discard(rows)
+    return pairs
 
 
 def link_groups(docs: DataFrame) -> DataFrame:
@@ -275,11 +296,11 @@ def link_groups(docs: DataFrame) -> DataFrame:
     equal = (entries.where(f"kind = {WHOLE}").select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"))
              .union(whole.select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"))).where("a != b"))
     index = saved(entries.where(f"kind != {WHOLE}").join(equal.select(F.col("a").alias("doc_id")), "doc_id", "left_anti"))
-    single = known.dropDuplicates(["doc_id"])
 
     salted = _with_hub(index.where(f"kind = {COMBINED} and doc_id = hub.doc_id").drop("hub", "followed"), "entry")
-    links = _verified(_promising(_star(index).union(_star(salted))), single).union(equal)
-    links = links.union(_verified(across_groups(index, connected_components(links)), single))
+    links = _verified(_promising(_star(index).union(_star(salted))), known).union(equal)
+    links = links.union(_verified(across_groups(index, connected_components(links)), known))
+    discard(index)
     groups = connected_components(links)
 
     sizes = entries.where(f"kind = {WHOLE}").select("doc_id", "size").distinct()

@@ -61,3 +61,13 @@ def test_odd_rows(spark):
     rows = sorted(((r.doc_id is None, r.doc_id, r.component_id) for r in link_groups(docs).collect()), key=str)
     assert rows == [(False, 0, 0), (False, 1, 0), (False, 1, 0), (True, None, None)]
     assert link_groups(docs.limit(0)).count() == 0
+
+
+def test_bitmap_keeps_every_wanted_document(spark):
+    from remitlake.llm.jaccard_join import _likely_among
+    docs = spark.range(-20_000, 20_000).selectExpr("id as doc_id", "string(id) as text")
+    wanted = docs.where("doc_id % 7 = 0").select("doc_id")
+    kept = {r["doc_id"] for r in _likely_among(docs, wanted).collect()}
+    asked = {r["doc_id"] for r in wanted.collect()}
+    assert asked <= kept
+    assert len(kept) < len(asked) + 200
