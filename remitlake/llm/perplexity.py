@@ -2,9 +2,11 @@
 
 The model predicts each UTF-8 byte of a lower-cased text from the four before it, with
 interpolated modified Kneser-Ney smoothing. It holds every sequence of up to five bytes
-that occurs and grows with the text: the probabilities are a table in the shared folder,
-and no process holds all of it. The texts are dealt to parts of a few megabytes. Each part
-counts its distinct sequences, and for scoring gets the probabilities of just these.
+that occurs and grows with the text. It is stored as sorted arrays, one for each cell, to
+which a sequence belongs by a hash of its first bytes; no process holds all of them. The
+texts are dealt to parts of a few megabytes. Each part packs its distinct sequences and
+their counts into an array per cell. These arrays carry the counts to the model and later
+fetch the log probabilities, which keep three digits, of just these sequences.
 Sequences seen once leave their share to shorter ones, as a text would otherwise vouch for
 its own nonsense. Longer ones would do so for near copies.
 
@@ -24,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitlake.llm.partial_matching import add_up, squeeze, unsqueeze
 from remitlake.llm.text_arrays import (
     IS_SPACE, LOWER, Texts, Words, as_texts, find_words, hash_shingles, hash_spans, mix, sliced)
 from remitlake.session import discard, saved
@@ -31,12 +34,18 @@ from remitlake.sources.tables import read_table
 
 ORDER = 5
 PART_BYTES = 4 << 20
+# A prime, as sequences are dealt to cells by the remainder of their first three bytes.
+CELLS = 61
+# So many parts ask the same copy of a cell.
+PARTS_A_COPY = 4096
+MERGE_ROWS = 1 << 21
 REACHES = {"de": (4.0, 1.25), "en": (2.0, 2.0), "es": (4.0, 1.5), "fr": (4.0, 1.5)}
 OTHER_REACHES = (2.0, 2.0)
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 
+_ARRAYS = "part bigint, cell int, grams binary, amounts binary"
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS.encode()))
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -60,26 +69,93 @@ def in_parts(docs: DataFrame) -> DataFrame:
     return docs.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // PART_BYTES + 1)))
 
 
+def _table(part: int | None, cells: list[int], grams: list[bytes], amounts: list[bytes]) -> pa.Table:
+    return pa.table({"part": pa.array([part] * len(cells), pa.int64()), "cell": pa.array(cells, pa.int32()),
+                     "grams": pa.array(grams, pa.binary()), "amounts": pa.array(amounts, pa.binary())})
+
+
 def count_grams(parts: DataFrame) -> DataFrame:
-    """part, gram, count over the texts of each part."""
+    """The distinct grams of each part by cell, in ascending order, and how often each occurs."""
     def count(part: pa.Table) -> pa.Table:
         found, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in sliced(part.to_batches(), "text"):
             new, times = np.unique(grams(as_texts(batch.column("text"))), return_counts=True)
-            both, place = np.unique(np.concatenate([found, new]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, times]), len(both)).astype(np.int64)
-            found = both
-        number = np.full(len(found), part.column("part")[0].as_py(), np.int64)
-        return pa.table({"part": number, "gram": found.view(np.int64), "count": counts})
-
-    return parts.select("part", "text").groupBy("part").applyInArrow(count, "part bigint, gram bigint, count bigint")
+            found, counts = add_up(np.concatenate([found, new]), np.concatenate([counts, times]))
+        cell_of = (found >> np.uint64(16)) % np.uint64(CELLS)
+        order = np.argsort(cell_of, kind="stable")
+        cells, starts = np.unique(cell_of[order], return_index=True)
+        packed = [[squeeze(v) for v in np.split(values[order], starts[1:]) if len(v)] for values in (found, counts)]
+        return _table(part.column("part")[0].as_py(), cells.tolist(), *packed)
+
+    return parts.select("part", "text").groupBy("part").applyInArrow(count, _ARRAYS)
+
+
+def _copy() -> Column:
+    """The copy of the model that a part asks."""
+    return F.floor(F.col("part") / PARTS_A_COPY)
+
+
+def add_counts(packed: DataFrame) -> DataFrame:
+    """gram and count from packed arrays, mostly one row per gram: arrays of a cell are added up in large groups."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting = [], 0
+
+        def total() -> pa.RecordBatch:
+            found, counts = add_up(*(np.concatenate(arrays) for arrays in zip(*held)))
+            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["gram", "count"])
+
+        for batch in batches:
+            for found, counts in zip(batch.column("grams"), batch.column("amounts")):
+                held.append((unsqueeze(found.as_py(), np.uint64), unsqueeze(counts.as_py(), np.int64)))
+                waiting += len(held[-1][0])
+                if waiting > MERGE_ROWS:
+                    yield total()
+                    held, waiting = [], 0
+        if held:
+            yield total()
+
+    rows = packed.repartition(_copy(), "cell").sortWithinPartitions("cell").select("grams", "amounts")
+    return rows.mapInArrow(add, "gram bigint, count bigint")
+
+
+def pack_model(model: DataFrame) -> DataFrame:
+    """The log probabilities of all grams as one sorted array per cell; part is null."""
+    def pack(cell: pa.Table) -> pa.Table:
+        found = cell.column("gram").to_numpy().view(np.uint64)
+        order = np.argsort(found)
+        amounts = np.log(cell.column("probability").to_numpy()[order]).astype(np.float16)
+        return _table(None, [cell.column("cell")[0].as_py()], [squeeze(found[order])], [squeeze(amounts)])
+
+    cell = (F.shiftrightunsigned("gram", 16) % CELLS).cast("int")
+    return model.withColumn("cell", cell).groupBy("cell").applyInArrow(pack, _ARRAYS)
+
+
+def look_up(packed: DataFrame, model: DataFrame, copies: int) -> DataFrame:
+    """The packed arrays of all parts with log probabilities instead of counts."""
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            answers = []
+            for row in batch.to_pylist():
+                asked = unsqueeze(row["grams"], np.uint64)
+                if row["part"] is None:
+                    known, values = asked, unsqueeze(row["amounts"], np.float16)
+                else:
+                    answers.append(row | {"amounts": squeeze(values[np.searchsorted(known, asked)])})
+            yield pa.RecordBatch.from_pylist(answers, batch.schema)
+
+    copy = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(copies - 1).cast("bigint")))
+    rows = model.select(copy.alias("copy"), "*").union(
+        packed.select(_copy(), "part", "cell", "grams", F.lit(None).cast("binary")))
+    # a cell's own array comes first, then those of the parts that ask
+    return (rows.repartition("copy", "cell").sortWithinPartitions("copy", "cell", F.col("part").asc_nulls_first())
+            .select("part", "cell", "grams", "amounts").mapInArrow(answer, _ARRAYS))
 
 
 class HashArray:
     """Values by gram: hashes in ascending order, and where each leading-bits value starts."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        hashes = mix(keys.astype(np.uint64))
+        hashes = mix(keys)
         order = np.argsort(hashes)
         self.hashes = np.append(hashes[order], np.uint64(0xFFFFFFFFFFFFFFFF))
         self.values = np.append(values[order], 0).astype(np.float32)
@@ -189,12 +265,16 @@ def score(docs: DataFrame) -> DataFrame:
     """doc_id, lang, the measures of each text, and surprise: mean negative log probability
     of a byte, null for an empty text."""
     parts = in_parts(docs)
-    counts = saved(count_grams(parts))
-    model = probabilities(counts)
-    known = counts.join(model, "gram").select("part", "gram", F.log("probability").alias("log_probability"))
+    packed = saved(count_grams(parts))
+    model = probabilities(add_counts(packed))
+    arrays = saved(pack_model(model))
+    discard(model)
+    copies = (packed.agg(F.max(_copy())).first()[0] or 0) + 1
 
     def rate(part: pa.Table, known: pa.Table) -> pa.Table:
-        model = HashArray(known.column("gram").to_numpy().view(np.uint64), known.column("log_probability").to_numpy())
+        model = HashArray(*(
+            np.concatenate([np.zeros(0, kind), *(unsqueeze(v.as_py(), kind) for v in known.column(name))])
+            for name, kind in (("grams", np.uint64), ("amounts", np.float16))))
         rated = []
         for batch in sliced(part.to_batches(), "text"):
             texts = as_texts(batch.column("text"))
@@ -209,9 +289,9 @@ def score(docs: DataFrame) -> DataFrame:
         return pa.Table.from_batches(rated)
 
     schema = "doc_id bigint, lang string, " + ", ".join(f"{m} bigint" for m in _MEASURES) + ", surprise double"
-    scores = saved(parts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(rate, schema))
-    discard(counts)
-    discard(model)
+    scores = saved(parts.groupBy("part").cogroup(look_up(packed, arrays, copies).groupBy("part")).applyInArrow(rate, schema))
+    discard(packed)
+    discard(arrays)
     return scores
 
 

@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from remitlake.llm.perplexity import count_grams, document_quality, in_parts, judge, probabilities
+from remitlake.llm.perplexity import add_counts, count_grams, document_quality, in_parts, judge, probabilities
 
 WORDS = "the old river runs past a quiet mill where two men mend nets and talk of rain".split()
 
@@ -48,7 +48,7 @@ def test_measures_and_verdicts(spark):
 
 def test_probabilities_after_a_context_add_up(spark):
     docs = spark.createDataFrame([(i, "en", sentence(random.Random(i), 200)) for i in range(20)], "doc_id int, lang string, text string")
-    counts = count_grams(in_parts(docs)).select("gram", "count")
+    counts = add_counts(count_grams(in_parts(docs)))
     contexts = [int.from_bytes(c, "big") << 8 for c in (b"the ", b" riv", b"zzzz", b"\n\n\n\n")]
     asked = spark.createDataFrame([(c + i, 0) for c in contexts for i in range(256)], "gram bigint, count bigint")
     found = {r.gram: r.probability for r in probabilities(counts.union(asked)).collect()}
