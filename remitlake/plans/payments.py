@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.dates import DateLike
 from remitlake.operators import (
-    arrivals, bank_history, dedup, estimates, reports, routing, samples, statements, suggestions, totals)
+    arrivals, bank_history, dedup, estimates, reports, routing, samples, statements, suggestions, totals,
+    unusual)
 from remitlake.plans import feeds
 from remitlake.session import saved
 from remitlake.sources.tables import read_table
@@ -152,6 +153,11 @@ def audit_sample(spark: SparkSession, folder: str, n: int = 20, seed: int = 42)
     return samples.audit_sample(_payments(spark, folder), n, seed)
 
 
+def unusual_payments(spark: SparkSession, folder: str, factor: int | str = 50, days: int = 30, least: int = 5) -> DataFrame:
+    """Successful payments far above what the payer usually pays, for a fraud check."""
+    return unusual.unusual_payments(_payments(spark, folder), factor, days, least)
+
+
 def payment_bank_details(spark: SparkSession, folder: str) -> DataFrame:
     """Every payment with its receiving bank's details as they were when it was made."""
     return bank_history.payment_bank_details(_payments(spark, folder), feeds.bank_change_history(spark, folder))
