@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from remitlake.functions.dates import DateLike
 from remitlake.operators import (
     arrivals, bank_history, dedup, estimates, reports, routing, samples, statements, suggestions, totals,
-    unusual)
+    tracing, unusual)
 from remitlake.plans import feeds
 from remitlake.session import saved
 from remitlake.sources.tables import read_table
 
 DEFAULT_RUN_DATE = "2025-07-16"
+DEFAULT_ACCOUNT = 399999999001
 
 
 def _payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,6 +154,11 @@ def audit_sample(spark: SparkSession, folder: str, n: int = 20, seed: int = 42)
     return samples.audit_sample(_payments(spark, folder), n, seed)
 
 
+def trace_funds(spark: SparkSession, folder: str, account: int = DEFAULT_ACCOUNT) -> DataFrame:
+    """Every account that money from the given one can have reached, and when first."""
+    return tracing.trace_funds(_payments(spark, folder), account)
+
+
 def unusual_payments(spark: SparkSession, folder: str, factor: int | str = 50, days: int = 30, least: int = 5) -> DataFrame:
     """Successful payments far above what the payer usually pays, for a fraud check."""
     return unusual.unusual_payments(_payments(spark, folder), factor, days, least)
