@@ -1,11 +1,12 @@
 """Remove passages of several lines that other documents hold too.
 
-Two kinds of parts of a text are looked up among the parts of all texts: every pair of
-neighbouring lines, and chunks of lines cut at places that the content chooses, where a
-rolling hash over the hashes of two neighbouring lines has a local minimum. A passage found
-elsewhere is a run of repeated pairs, so it goes from its first line to its last, whatever
-stands around it. Parts with equal hashes are compared byte by byte. The first
-occurrence, by document and place, stays.
+Texts are cut into chunks of lines at places that the content chooses, where a rolling hash
+over the hashes of two neighbouring lines has a local minimum, and repeated chunks are looked
+up first. The first and last chunk of a passage also hold lines around it, and a short passage
+may lie within one chunk. Pairs of neighbouring lines that no repeated chunk covers are
+therefore looked up next: they extend a match line by line and find short passages, so a
+passage goes from its first line to its last, whatever stands around it. Parts with equal
+hashes are compared byte by byte. The first occurrence, by document and place, stays.
 
 A run of blank lines counts as one line, so every part has a visible character.
 """
@@ -52,22 +53,53 @@ def line_chunks(text: Column) -> Column:
 
 
 def line_parts(text: Column) -> Column:
-    """First line, number of lines and hash of all pairs of lines and all longer chunks."""
-    def part(place: Column, size: Column) -> Column:
-        return F.struct(place.alias("place"), size.alias("size"))
+    """First line, number of lines and hash of all chunks of several lines and all pairs of lines."""
+    def part(place: Column, size: Column, is_chunk: bool) -> Column:
+        return F.struct(place.alias("place"), size.alias("size"), F.lit(is_chunk).alias("is_chunk"))
 
     def parts(hashes: Column) -> Column:
-        pairs = F.transform(F.sequence(F.lit(0), F.size(hashes) - 1), lambda i: part(i, F.lit(2)))
+        pairs = F.transform(F.sequence(F.lit(0), F.size(hashes) - 1), lambda i: part(i, F.lit(2), False))
         chunks = _with(_cuts(hashes), lambda cuts: F.transform(
-            F.slice(cuts, 1, F.size(cuts) - 1), lambda start, k: part(start, F.get(cuts, k + 1) - start)))
+            F.slice(cuts, 1, F.size(cuts) - 1), lambda start, k: part(start, F.get(cuts, k + 1) - start, True)))
         return F.transform(
-            F.concat(F.slice(pairs, 1, F.size(hashes) - 1), F.filter(chunks, lambda c: c["size"] > 2)),
-            lambda p: F.struct(p["place"].alias("place"), p["size"].alias("size"),
+            F.concat(F.slice(pairs, 1, F.size(hashes) - 1), F.filter(chunks, lambda c: c["size"] > 1)),
+            lambda p: F.struct(p["place"].alias("place"), p["size"].alias("size"), p["is_chunk"].alias("is_chunk"),
                                F.xxhash64(F.slice(hashes, p["place"] + 1, p["size"]), p["size"]).alias("hash")))
 
     return _with(_hashes(_lines(text)), parts)
 
 
+def _firsts(parts: DataFrame) -> DataFrame:
+    """hash and first occurrence of the parts found more than once."""
+    place = F.struct("doc", "place")
+    return saved(parts.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                 .where("first != last").select("hash", "first"))
+
+
+def _occurrences(parts: DataFrame, firsts: DataFrame) -> DataFrame:
+    """All places of repeated parts; what overlaps the first occurrence stays with it."""
+    stays = (F.col("doc") == F.col("first.doc")) & (F.col("place") < F.col("first.place") + F.col("size"))
+    return parts.join(firsts, "hash").select("doc", "place", "size", "hash", stays.alias("stays"))
+
+
+def repeated_parts(parts: DataFrame) -> DataFrame:
+    """Places of repeated chunks, and of repeated pairs of lines that none of them covers.
+
+    A pair's first occurrence is never covered, as the chunk would have an earlier one too.
+    """
+    # saved first, so that the joins shuffle both sides and a frequent part is split
+    chunks = _firsts(parts.where("is_chunk"))
+    matches = saved(_occurrences(parts.where("is_chunk"), chunks))
+    covered = matches.where("not stays").select(
+        "doc", F.explode(F.sequence("place", F.col("place") + F.col("size") - 2)).alias("place"))
+    pairs = saved(parts.where("not is_chunk").join(covered, ["doc", "place"], "left_anti").select(parts.columns))
+    firsts = _firsts(pairs)
+    found = saved(matches.union(_occurrences(pairs, firsts)))
+    for table in (chunks, matches, pairs, firsts):
+        discard(table)
+    return found
+
+
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """docs with repeated passages of two or more lines taken out of column text.
 
@@ -79,16 +111,10 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), "text",
                        F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in others)).alias("others"))
     parts = saved(rows.where(F.col("text").contains("\n")).select("doc", F.inline(line_parts(F.col("text")))))
-    # saved first, so that the join shuffles both sides and a frequent part is split
-    place = F.struct("doc", "place")
-    repeated = saved(parts.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                     .where("first != last").select("hash", "first"))
-    # what overlaps the first occurrence stays with it
-    stays = (F.col("doc") == F.col("first.doc")) & (F.col("place") < F.col("first.place") + F.col("size"))
-    found = (parts.join(repeated, "hash").groupBy("doc")
-             .agg(F.collect_set(F.struct("place", "size", "hash", stays.alias("stays"))).alias("found")))
-    marked = saved(rows.join(found, "doc", "left"))
+    repeated = repeated_parts(parts)
     discard(parts)
+    found = repeated.groupBy("doc").agg(F.collect_set(F.struct("place", "size", "hash", "stays")).alias("found"))
+    marked = saved(rows.join(found, "doc", "left"))
     discard(repeated)
     texts = _with(_lines(F.col("text")), lambda lines: F.transform("found", lambda p: F.struct(
         p["hash"].alias("hash"), F.array_join(F.slice(lines, p["place"] + 1, p["size"]), "\n").alias("part"))))

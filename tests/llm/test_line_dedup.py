@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from remitlake.llm.line_dedup import drop_repeated_chunks, line_chunks
+from remitlake.llm.line_dedup import drop_repeated_chunks, line_chunks, line_parts, repeated_parts
 
 
 def lines(rng, n):
@@ -55,3 +55,38 @@ def test_short_passages_go_whole_between_any_neighbours(spark):
     for i, o in enumerate(own):
         assert got[i] == texts[i] and got[n + i] == "\n".join(o[2] + o[3])
     assert got[2 * n] == "again\nagain\nend" and [got[2 * n + 1], got[2 * n + 2]] == texts[-2:]
+
+
+def test_removes_what_a_search_of_all_pairs_of_lines_finds(spark):
+    rng = random.Random(4)
+    shared = lines(rng, 60)
+    texts = []
+    for _ in range(80):
+        text = []
+        for _ in range(rng.randrange(1, 5)):
+            start = rng.randrange(60)
+            text += lines(rng, rng.randrange(3)) + shared[start:start + rng.randrange(1, 25)]
+        texts.append(text + text[-1:] * rng.randrange(4))
+    first, expected = {}, []
+    for i, text in enumerate(texts):
+        gone = set()
+        for k, pair in enumerate(zip(text, text[1:])):
+            doc, place = first.setdefault(pair, (i, k))
+            if doc != i or k >= place + 2:
+                gone |= {k, k + 1}
+        expected.append("\n".join(line for k, line in enumerate(text) if k not in gone))
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
+    assert [r.text for r in drop_repeated_chunks(docs).orderBy("doc_id").collect()] == expected
+
+
+def test_pairs_are_looked_up_only_outside_repeated_chunks(spark):
+    rng = random.Random(5)
+    passage = lines(rng, 40)
+    docs = spark.createDataFrame([(i, "\n".join(lines(rng, 4) + passage + lines(rng, 4))) for i in range(3)], "doc int, text string")
+    found = repeated_parts(docs.select("doc", F.inline(line_parts(F.col("text"))))).collect()
+    for doc in (1, 2):
+        places = [set(range(r.place, r.place + r.size)) for r in found if r.doc == doc]
+        chunks, pairs = [p for p in places if len(p) > 2], [p for p in places if len(p) == 2]
+        assert len(set().union(*chunks)) > len(passage) / 2
+        assert not any(pair <= chunk for pair in pairs for chunk in chunks)
+        assert set().union(*places) == set(range(4, 44))
