@@ -7,7 +7,9 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from remitlake.operators import unusual
 from remitlake.operators.unusual import UNUSUAL_PAYMENTS_SQL, unusual_payments
 from remitlake.plans import payments as jobs
 from tests.oracle import assert_matches_sql
@@ -38,3 +40,18 @@ def test_busy_payer_and_odd_rows(spark):
     assert len(found) == len(expected) > 100
     assert {r.tran_id: (r.usual_amount, r.history_count) for r in found} == expected
     assert unusual_payments(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_busy_payer_is_counted_in_steps(spark):
+    # made-up amounts of one payer: steady for 20 days, then one payment far above them
+    days = [dt.date(2025, 1, 1) + dt.timedelta(days=i) for i in range(21)]
+    rows = [(1, day, Decimal(amount), 1) for day in days for amount in range(100, 200)] + [(1, days[20], Decimal(90000), 1)]
+    amounts = spark.createDataFrame(rows, "tran_from_account long, paid_on date, tran_amount decimal(20,2), times long")
+    asked = unusual._possible_days(amounts, F.lit(Decimal(50)), 30, 5)
+    assert [tuple(r) for r in asked.collect()] == [(1, days[20], 2000)]
+    assert [r.usual_amount for r in unusual.usual_amounts(amounts, asked, 30).collect()] == [Decimal(149)]
+
+    cents = spark.range(-10**6, 10**6).select((F.col("id") / 100).cast("decimal(20,2)").alias("amount"))
+    steps = cents.groupBy(unusual._step("amount").alias("step")).agg(F.min("amount").alias("least"), F.max("amount").alias("most"))
+    found = steps.orderBy("step").collect()
+    assert len(found) < 1000 and all(a.most < b.least for a, b in zip(found, found[1:]))
