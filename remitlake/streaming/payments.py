@@ -29,12 +29,23 @@ def deduplicated(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["tran_id"])
 
 
+TASKS_PER_FOLDER = 4
+
+
+def gathered(rows: DataFrame, *folders: str) -> DataFrame:
+    """Bring the rows of each output folder to a few tasks.
+
+    Deduplication spreads rows by id, so every task would write a file to every folder in
+    each batch: their number would grow with the number of tasks."""
+    return rows.repartition(*folders, F.pmod("tran_id", F.lit(TASKS_PER_FOLDER)))
+
+
 def start_dedup(stream: DataFrame, sink: str, checkpoint: str,
                 trigger: dict | None = None) -> StreamingQuery:
     """Append each payment once to a Parquet sink partitioned by day."""
     out = deduplicated(stream.select(*PAYMENT_COLUMNS)).withColumn(
         "tran_day", F.to_date("tran_date"))
-    return (out.writeStream.format("parquet").outputMode("append")
+    return (gathered(out, "tran_day").writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).partitionBy("tran_day")
             .trigger(**(trigger or {"availableNow": True})).start(sink))
 
@@ -51,7 +62,7 @@ def routed(stream: DataFrame) -> DataFrame:
 def start_split(stream: DataFrame, sink: str, checkpoint: str,
                 trigger: dict | None = None) -> StreamingQuery:
     """Route payments into per-status, per-day partitions as they arrive."""
-    return (routed(stream).writeStream.format("parquet").outputMode("append")
+    return (gathered(routed(stream), "tran_status", "tran_day").writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).partitionBy("tran_status", "tran_day")
             .trigger(**(trigger or {"availableNow": True})).start(sink))
 
