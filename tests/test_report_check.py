@@ -138,3 +138,18 @@ def test_steps_store_and_replace(spark, scratch, sf01, step, sql, files):
     assert written > 0
     assert_matches_sql(step(spark, sf01, root=root), sf01, sql)
     assert len(list(Path(root).glob(files))) == 2 * written
+
+
+def test_lines_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    schema = "file_name string, line string"
+    lines = spark.createDataFrame([(f"{i % 3}.CSV", str(i)) for i in range(300)], schema)
+    checked = report_check.compare_files(lines.mapInArrow(count, schema), lines.where("line != '7'")).collect()
+    assert sorted((r.file_name, r.missing_lines, r.extra_lines) for r in checked) == [("0.CSV", 0, 0), ("1.CSV", 1, 0), ("2.CSV", 0, 0)]
+    assert made.value == 300
