@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,24 +27,27 @@ LONG_WORD = 1000
 CACHED_WORDS = 500_000
 MEMORY_LIMIT = "200MB"
 
-# place numbers the bytes of all words; a pair's key puts its rank before its place
+# place numbers the bytes of all words; a pair's key puts its rank before its place, and
+# merging it leaves out the row of its second token
 CONTRACT = """
-WITH RECURSIVE steps AS (
-    SELECT word, place, token, 0 AS step,
-           lead(token) OVER (ORDER BY place) AS next_token, lead(word) OVER (ORDER BY place) AS next_word
+WITH RECURSIVE steps AS MATERIALIZED (
+    SELECT word, place, token, 0 AS step, lead(token) OVER (ORDER BY place) AS next_token,
+           lead(word) OVER (ORDER BY place) AS next_word, lead(place) OVER (ORDER BY place) AS next_place
     FROM symbols
     UNION ALL
-    SELECT word, place, token, step + 1,
-           lead(token) OVER (ORDER BY place), lead(word) OVER (ORDER BY place)
+    SELECT word, place, token, step + 1, lead(token) OVER (ORDER BY place),
+           lead(word) OVER (ORDER BY place), lead(place) OVER (ORDER BY place)
     FROM (
-        SELECT s.word, s.place, s.step, best & 4294967295 AS chosen, lag(s.place) OVER (ORDER BY s.place) AS before,
+        SELECT s.word, s.place, s.step,
                CASE WHEN s.place = best & 4294967295 THEN (best >> 32)::INTEGER ELSE s.token END AS token
         FROM steps s JOIN (
-            SELECT s.word, min((m.merged::BIGINT << 32) | s.place) AS best
+            SELECT s.word, min((m.merged::BIGINT << 32) | s.place) AS best,
+                   arg_min(s.next_place, (m.merged::BIGINT << 32) | s.place) AS second_place
             FROM steps s JOIN merges m ON m.first = s.token AND m.second = s.next_token
-            WHERE s.next_word = s.word GROUP BY s.word) USING (word))
-    WHERE before IS NULL OR before <> chosen)
-SELECT word, token FROM steps QUALIFY step = max(step) OVER (PARTITION BY word) ORDER BY place
+            WHERE s.next_word = s.word GROUP BY s.word) USING (word)
+        WHERE s.place <> second_place))
+SELECT word, token FROM steps JOIN (SELECT word, max(step) AS step FROM steps GROUP BY word) USING (word, step)
+ORDER BY place
 """
 CONCATENATE = """
 SELECT text, string_agg(chars, '') AS chars
@@ -161,9 +165,9 @@ def decode(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
                 counts = lists.value_lengths().to_numpy(zero_copy_only=False)
                 ids = lists.flatten().to_numpy()
                 texts = decoder.decode(ids, counts)
-                digits = list(map(str, ids.tolist()))
-                ends = np.cumsum(counts)
-                digests = [hashlib.sha256(",".join(digits[end - n:end]).encode()).hexdigest() for end, n in zip(ends, counts)]
+                offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+                digits = pc.binary_join(pa.ListArray.from_arrays(offsets, lists.flatten().cast(pa.string())), ",")
+                digests = [hashlib.sha256(text).hexdigest() for text in digits.cast(pa.binary()).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(counts.astype(np.int64)), pa.array(digests), pa.array(texts, pa.binary())],
                     names=["doc_id", "n_tokens", "ids_sha256", "decoded"])
